@@ -125,7 +125,7 @@ def parse_grade_json(df: DataFrame, line: str = "line") -> DataFrame:
     null or a missing field gives NULL.
     """
     doc = F.try_parse_json(F.col(line))
-    is_object = F.ltrim(F.col(line), "\t\n\r ").startswith("{")
+    is_object = F.ltrim(F.col(line), F.lit("\t\n\r ")).startswith("{")
     grade_json = F.to_json(F.try_variant_get(doc, "$.grade", "variant"))
     grade = (F.when(grade_json.rlike("^-?[0-9]+$"), grade_json.try_cast("bigint"))
              .when(grade_json.rlike('^"[0-9]+"$'),
