@@ -4,7 +4,7 @@
 folder per epoch-aligned interval of a time column that holds rows, numbered
 0, 1, 2, ... in time order (one parallel write).  The ``batch_folders``
 stream source then delivers those folders in order, a fixed number per trigger,
-one partition per file.  Its position is the last delivered batch id; it is
+files packed into partitions by size.  Its position is the last delivered batch id; it is
 stored in the query checkpoint by Spark; the reader also records in
 ``progressPath`` how far it has offered data, so a restarted query goes on from
 there.  Data of a batch is always read from Spark's own start offset, so a
@@ -23,29 +23,37 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 FORMAT = "batch_folders"
 
 
-def write_batch_folders(df: DataFrame, ts: str, seconds: int, path: str, files_per_batch: int = 4) -> None:
-    """Write ``df`` under ``path`` split by interval.
+# Interval ranks are broadcast to the rows when there are at most this many.
+BROADCAST_INTERVALS = 1_000_000
 
-    Only the distinct intervals are ranked (their number is bounded by the time
-    span, not the data size); rows then join to their rank.  Each folder gets
-    at most ``files_per_batch`` files: rows are spread by a hash of their own
-    values, so a busy interval is still written by several tasks and a retried
-    task writes the same rows.
+
+def write_batch_folders(df: DataFrame, ts: str, seconds: int, path: str) -> int:
+    """Write ``df`` under ``path`` split by interval; returns the number of folders.
+
+    Only the distinct intervals are ranked; their number is bounded by the time
+    span divided by the interval, and they are broadcast to the rows when that
+    count is small enough (checked first), so the rows themselves are never
+    shuffled: each task writes its rows into the folders of the intervals it
+    holds.
     """
     interval = F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("bigint")
     tagged = df.withColumn("_interval", interval)
     ranks = (tagged.select("_interval").distinct()
-             .withColumn("batch_id", (F.row_number().over(Window.orderBy("_interval")) - 1).cast("bigint")))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_batch))
-    (tagged.join(ranks, "_interval").drop("_interval")
-     .repartition("batch_id", salt)
+             .withColumn("batch_id", (F.row_number().over(Window.orderBy("_interval")) - 1).cast("bigint"))
+             .persist())
+    n = ranks.count()
+    side = F.broadcast(ranks) if n <= BROADCAST_INTERVALS else ranks
+    (tagged.join(side, "_interval").drop("_interval")
      .write.mode("errorifexists").partitionBy("batch_id").parquet(path))
+    ranks.unpersist()
+    return n
+
 
+class _FilesPartition(InputPartition):
+    """Files of consecutive batches read by one task: ``[(batch_id, path), ...]``."""
 
-class _FilePartition(InputPartition):
-    def __init__(self, batch_id: int, file: str):
-        self.batch_id = batch_id
-        self.file = file
+    def __init__(self, files: list[tuple[int, str]]):
+        self.files = files
 
 
 def _filesystem(path: str):
@@ -58,6 +66,7 @@ class BatchFolderStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict, schema):
         self.path = options["path"].rstrip("/")
         self.per_trigger = int(options.get("batchesPerTrigger", "1"))
+        self.max_bytes = int(options.get("maxPartitionBytes", str(128 * 1024 * 1024)))
         self.progress_path = options.get("progressPath")
         self.schema = schema
         self.position = self._stored_progress()
@@ -93,38 +102,48 @@ class BatchFolderStreamReader(DataSourceStreamReader):
         return {"batch": self.position}
 
     def partitions(self, start: dict, end: dict):
+        """Files of batches ``(start, end]`` packed into partitions of at most
+        ``maxPartitionBytes`` (a larger file gets a partition of its own)."""
         from pyarrow import fs as pafs
 
         fs, root = _filesystem(self.path)
-        parts = []
+        scheme = self.path.split("://")[0] + "://" if "://" in self.path else ""
+        parts, current, size = [], [], 0
         for b in range(int(start["batch"]) + 1, int(end["batch"]) + 1):
-            folder = f"{root}/batch_id={b}"
-            for info in fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
-                if info.type == pafs.FileType.File and info.base_name.endswith(".parquet"):
-                    parts.append(_FilePartition(b, f"{self.path.split('://')[0]}://{info.path}"
-                                                if "://" in self.path else info.path))
+            infos = fs.get_file_info(pafs.FileSelector(f"{root}/batch_id={b}", allow_not_found=True))
+            for info in sorted(infos, key=lambda i: i.path):
+                if info.type != pafs.FileType.File or not info.base_name.endswith(".parquet"):
+                    continue
+                if current and size + info.size > self.max_bytes:
+                    parts.append(_FilesPartition(current))
+                    current, size = [], 0
+                current.append((b, scheme + info.path))
+                size += info.size
+        if current:
+            parts.append(_FilesPartition(current))
         return parts
 
-    def read(self, partition: _FilePartition):
+    def read(self, partition: _FilesPartition):
         import pyarrow as pa
         import pyarrow.parquet as pq
 
         names = [f.name for f in self.schema.fields]
         file_cols = [n for n in names if n != "batch_id"]
-        fs, p = _filesystem(partition.file)
-        table = pq.read_table(p, columns=file_cols, filesystem=fs)
-        for batch in table.to_batches():
-            arrays = []
-            for n in names:
-                if n == "batch_id":
-                    arrays.append(pa.array([partition.batch_id] * batch.num_rows, pa.int64()))
-                    continue
-                col = batch.column(n)
-                if pa.types.is_timestamp(col.type):
-                    # Stored instants are UTC; Spark takes microseconds.
-                    col = col.cast(pa.timestamp("us", tz="UTC"))
-                arrays.append(col)
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+        for batch_id, path in partition.files:
+            fs, p = _filesystem(path)
+            table = pq.read_table(p, columns=file_cols, filesystem=fs)
+            for batch in table.to_batches():
+                arrays = []
+                for n in names:
+                    if n == "batch_id":
+                        arrays.append(pa.array([batch_id] * batch.num_rows, pa.int64()))
+                        continue
+                    col = batch.column(n)
+                    if pa.types.is_timestamp(col.type):
+                        # Stored instants are UTC; Spark takes microseconds.
+                        col = col.cast(pa.timestamp("us", tz="UTC"))
+                    arrays.append(col)
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     def _store_progress(self, position: int) -> None:
         if not self.progress_path:
@@ -140,7 +159,7 @@ class BatchFolderStreamReader(DataSourceStreamReader):
 
 class BatchFolderSource(DataSource):
     """Stream source ``batch_folders``: options ``path``, ``batchesPerTrigger``
-    (default 1) and ``progressPath``; the schema must be given and may include
+    (default 1), ``maxPartitionBytes`` (default 128 MiB) and ``progressPath``; the schema must be given and may include
     ``batch_id``."""
 
     @classmethod

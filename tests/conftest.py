@@ -14,10 +14,7 @@ import pytest
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -49,11 +46,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    root = data_root()
-    path = os.path.join(root, "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd tables")
-    return path
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture()
