@@ -42,6 +42,26 @@ def epoch_ms_day(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int")).cast("string")
 
 
+# Whole-record shapes, equivalent to splitting like Java's String.split and
+# checking the fields: ``[^ ]+`` is a non-empty space-separated field and a
+# tail of `` .*`` holds ignored extra fields or trailing spaces.
+AD_RECORD = "(?s)^[+-]?[0-9]+(?: [^ ]+){4}(?: .*)?\\z"
+SCORE_LINE = "(?s)^[^ ]+ [^ ]+ [+-]?[0-9]+ [^ ]+(?: .*)?\\z"
+STUDENT_LINE = "(?s)^(?:[^,]*,){7}[+-]?[0-9]+,*\\z"
+
+
+def _checked(df: DataFrame, valid: Column, fields: Column, checks: list[tuple[Column, str]]) -> DataFrame:
+    """Add ``_f`` (the fields) and ``reject_reason``.
+
+    ``valid`` is a cheap test on the raw text, so a filter on the reason that
+    the optimizer pushes below this projection stays cheap; the detailed reason
+    is only worked out for rejected rows.
+    """
+    out = df.withColumn("_ok", valid).withColumn("_f", fields)
+    reason = F.coalesce(_first_failure(*checks), F.lit("malformed"))
+    return out.withColumn("reject_reason", F.when(~F.col("_ok"), reason))
+
+
 def parse_ad_value(df: DataFrame, value: str = "value") -> DataFrame:
     """Parse ``<epoch_ms> <area> <city_name> <user_id> <ad_id>`` click records.
 
@@ -49,26 +69,24 @@ def parse_ad_value(df: DataFrame, value: str = "value") -> DataFrame:
     needs five or more fields, an integer first field and non-empty fields two to
     five; further fields are ignored.  Text fields are kept exactly.
     """
-    fields = split_fields(F.col(value), " ")
-    ts_text = _field(fields, 0)
-    ms = F.when(ts_text.rlike(INTEGER_TEXT), ts_text.try_cast("bigint"))
-    reason = _first_failure(
-        (F.col(value).isNull() | (F.length(F.col(value)) == 0), "empty record"),
-        (F.size(fields) < 5, "fewer than five fields"),
-        (ms.isNull(), "event time is not an integer"),
-        ((F.length(_field(fields, 1)) == 0) | (F.length(_field(fields, 2)) == 0)
-         | (F.length(_field(fields, 3)) == 0) | (F.length(_field(fields, 4)) == 0), "empty field"),
-    )
-    return (df.withColumn("_f", fields)
-            .withColumn("event_ms", F.when(reason.isNull(), ms))
-            .withColumn("reject_reason", reason)
-            .withColumn("event_time", F.timestamp_millis(F.col("event_ms")))
-            .withColumn("area", F.when(reason.isNull(), _field(F.col("_f"), 1)))
-            .withColumn("city_name", F.when(reason.isNull(), _field(F.col("_f"), 2)))
-            .withColumn("user_id", F.when(reason.isNull(), _field(F.col("_f"), 3)))
-            .withColumn("ad_id", F.when(reason.isNull(), _field(F.col("_f"), 4)))
-            .withColumn("dt", epoch_ms_day(F.col("event_ms")))
-            .drop("_f"))
+    v = F.col(value)
+    ms = F.regexp_extract(v, "^([+-]?[0-9]+) ", 1).try_cast("bigint")
+    f = F.col("_f")
+    out = _checked(df, v.rlike(AD_RECORD) & ms.isNotNull(), split_fields(v, " "), [
+        (v.isNull() | (F.length(v) == 0), "empty record"),
+        (F.size(f) < 5, "fewer than five fields"),
+        (~F.get(f, 0).rlike(INTEGER_TEXT) | F.get(f, 0).try_cast("bigint").isNull(), "event time is not an integer"),
+        ((F.length(F.get(f, 1)) == 0) | (F.length(F.get(f, 2)) == 0)
+         | (F.length(F.get(f, 3)) == 0) | (F.length(F.get(f, 4)) == 0), "empty field"),
+    ])
+    ok = F.col("reject_reason").isNull()
+    out = out.select(
+        *df.columns, "reject_reason",
+        F.when(ok, F.get(f, 0).try_cast("bigint")).alias("event_ms"),
+        *[F.when(ok, F.get(f, i)).alias(name) for i, name in
+          enumerate(["area", "city_name", "user_id", "ad_id"], start=1)])
+    return (out.withColumn("event_time", F.timestamp_millis(F.col("event_ms")))
+            .withColumn("dt", epoch_ms_day(F.col("event_ms"))))
 
 
 def parse_score_line(df: DataFrame, line: str = "line") -> DataFrame:
@@ -77,22 +95,19 @@ def parse_score_line(df: DataFrame, line: str = "line") -> DataFrame:
     Split on single spaces after dropping trailing spaces; four or more fields,
     an integer third field and non-empty fields one, two and four.
     """
-    fields = split_fields(F.col(line), " ")
-    score_text = _field(fields, 2)
-    score = F.when(score_text.rlike(INTEGER_TEXT), score_text.try_cast("int"))
-    reason = _first_failure(
-        (F.size(fields) < 4, "fewer than four fields"),
-        (score.isNull(), "score is not an integer"),
-        ((F.length(_field(fields, 0)) == 0) | (F.length(_field(fields, 1)) == 0)
-         | (F.length(_field(fields, 3)) == 0), "empty field"),
-    )
-    return (df.withColumn("_f", fields)
-            .withColumn("reject_reason", reason)
-            .withColumn("name", F.when(reason.isNull(), _field(F.col("_f"), 0)))
-            .withColumn("course", F.when(reason.isNull(), _field(F.col("_f"), 1)))
-            .withColumn("score", F.when(reason.isNull(), score))
-            .withColumn("year", F.when(reason.isNull(), _field(F.col("_f"), 3)))
-            .drop("_f"))
+    v = F.col(line)
+    score = F.regexp_extract(v, "^[^ ]+ [^ ]+ ([+-]?[0-9]+)", 1).try_cast("int")
+    f = F.col("_f")
+    out = _checked(df, v.rlike(SCORE_LINE) & score.isNotNull(), split_fields(v, " "), [
+        (F.size(f) < 4, "fewer than four fields"),
+        (~F.get(f, 2).rlike(INTEGER_TEXT) | F.get(f, 2).try_cast("int").isNull(), "score is not an integer"),
+        ((F.length(F.get(f, 0)) == 0) | (F.length(F.get(f, 1)) == 0)
+         | (F.length(F.get(f, 3)) == 0), "empty field"),
+    ])
+    ok = F.col("reject_reason").isNull()
+    return out.select(*df.columns, "reject_reason",
+                      F.when(ok, F.get(f, 0)).alias("name"), F.when(ok, F.get(f, 1)).alias("course"),
+                      F.when(ok, F.get(f, 2).try_cast("int")).alias("score"), F.when(ok, F.get(f, 3)).alias("year"))
 
 
 STUDENT_FIELDS = ["name", "student_id", "class_id", "gender", "birth_date", "phone", "address"]
@@ -104,17 +119,17 @@ def parse_student_line(df: DataFrame, line: str = "line") -> DataFrame:
     The line is trimmed of characters up to U+0020, split on ',' with trailing
     empty fields dropped; the eighth field must be an integer score.
     """
-    fields = split_fields(trim_control(F.col(line)), ",")
-    score_text = _field(fields, 7)
-    score = F.when(score_text.rlike(INTEGER_TEXT), score_text.try_cast("int"))
-    reason = _first_failure(
-        (F.size(fields) != 8, "not eight fields"),
-        (score.isNull(), "score is not an integer"),
-    )
-    out = df.withColumn("_f", fields).withColumn("reject_reason", reason)
-    for i, name in enumerate(STUDENT_FIELDS):
-        out = out.withColumn(name, F.when(reason.isNull(), _field(F.col("_f"), i)))
-    return out.withColumn("score", F.when(reason.isNull(), score)).drop("_f")
+    t = trim_control(F.col(line))
+    score = F.regexp_extract(t, "^(?:[^,]*,){7}([+-]?[0-9]+)", 1).try_cast("int")
+    f = F.col("_f")
+    out = _checked(df, t.rlike(STUDENT_LINE) & score.isNotNull(), split_fields(t, ","), [
+        (F.size(f) != 8, "not eight fields"),
+        (~F.get(f, 7).rlike(INTEGER_TEXT) | F.get(f, 7).try_cast("int").isNull(), "score is not an integer"),
+    ])
+    ok = F.col("reject_reason").isNull()
+    return out.select(*df.columns, "reject_reason",
+                      *[F.when(ok, F.get(f, i)).alias(name) for i, name in enumerate(STUDENT_FIELDS)],
+                      F.when(ok, F.get(f, 7).try_cast("int")).alias("score"))
 
 
 def parse_grade_json(df: DataFrame, line: str = "line") -> DataFrame:
@@ -122,21 +137,21 @@ def parse_grade_json(df: DataFrame, line: str = "line") -> DataFrame:
 
     The line must be a JSON object.  Strings are kept exactly (leading spaces
     matter).  ``grade`` is a JSON integer or a string of digits; anything else,
-    null or a missing field gives NULL.
+    null or a missing field gives NULL.  The line is parsed once.
     """
-    doc = F.try_parse_json(F.col(line))
+    out = df.withColumn("_doc", F.try_parse_json(F.col(line)))
+    doc = F.col("_doc")
     is_object = F.ltrim(F.col(line), F.lit("\t\n\r ")).startswith("{")
-    grade_json = F.to_json(F.try_variant_get(doc, "$.grade", "variant"))
-    grade = (F.when(grade_json.rlike("^-?[0-9]+$"), grade_json.try_cast("bigint"))
-             .when(grade_json.rlike('^"[0-9]+"$'),
-                   F.regexp_extract(grade_json, '^"([0-9]+)"$', 1).try_cast("bigint")))
-    reason = _first_failure(
+    out = out.withColumn("reject_reason", _first_failure(
         (doc.isNull(), "not valid JSON"),
         (~is_object, "not a JSON object"),
-    )
-    ok = reason.isNull()
-    return (df.withColumn("reject_reason", reason)
-            .withColumn("name", F.when(ok, F.try_variant_get(doc, "$.name", "string")))
-            .withColumn("grade", F.when(ok, grade))
-            .withColumn("subject", F.when(ok, F.try_variant_get(doc, "$.subject", "string")))
-            .withColumn("year", F.when(ok, F.try_variant_get(doc, "$.year", "string"))))
+    )).withColumn("_grade", F.to_json(F.try_variant_get(doc, "$.grade", "variant")))
+    g = F.col("_grade")
+    grade = (F.when(g.rlike("^-?[0-9]+$"), g.try_cast("bigint"))
+             .when(g.rlike('^"[0-9]+"$'), F.regexp_extract(g, '^"([0-9]+)"$', 1).try_cast("bigint")))
+    ok = F.col("reject_reason").isNull()
+    return out.select(*df.columns, "reject_reason",
+                      F.when(ok, F.try_variant_get(doc, "$.name", "string")).alias("name"),
+                      F.when(ok, grade).alias("grade"),
+                      F.when(ok, F.try_variant_get(doc, "$.subject", "string")).alias("subject"),
+                      F.when(ok, F.try_variant_get(doc, "$.year", "string")).alias("year"))
