@@ -107,20 +107,35 @@ def blacklist_step(clicks: DataFrame, blacklist: DataFrame, stored_totals: DataF
     Returns ``(admitted, bans)``: admitted clicks per ``(dt, user_id, ad_id,
     batch)`` with count ``n``, and ``(user_id, ban_batch)`` for new bans.
     """
+    per = clicks_per_key_batch(clicks, blacklist, batch_seconds)
+    bans = first_crossings(per, stored_totals, threshold)
+    return admit(per, bans), bans
+
+
+def clicks_per_key_batch(clicks: DataFrame, blacklist: DataFrame, batch_seconds: int = 5) -> DataFrame:
+    """Clicks of users not on ``blacklist`` per ``(dt, user_id, ad_id, batch)`` as ``n``."""
     gated = drop_blocked(clicks, blacklist)
-    per = (gated.groupBy(*TOTAL_KEY, batch_index("kafka_ts", batch_seconds).alias("batch"))
-           .agg(F.count(F.lit(1)).alias("n")))
+    return (gated.groupBy(*TOTAL_KEY, batch_index("kafka_ts", batch_seconds).alias("batch"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def first_crossings(per: DataFrame, stored_totals: DataFrame, threshold: int) -> DataFrame:
+    """``(user_id, ban_batch)``: the first batch after which a key the batch
+    touched holds at least ``threshold`` (stored total plus clicks so far)."""
     base = lookup_touched(stored_totals, per).select(*TOTAL_KEY, F.col("count").alias("_stored"))
     w = (Window.partitionBy(*TOTAL_KEY).orderBy("batch")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = (per.join(base, TOTAL_KEY, "left")
                .withColumn("_total", F.coalesce("_stored", F.lit(0)) + F.sum("n").over(w)))
-    bans = (running.where(F.col("_total") >= threshold)
+    return (running.where(F.col("_total") >= threshold)
             .groupBy("user_id").agg(F.min("batch").alias("ban_batch")))
-    admitted = (per.join(bans, "user_id", "left")
-                .where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch")))
-                .select(*TOTAL_KEY, "batch", "n"))
-    return admitted, bans
+
+
+def admit(per: DataFrame, bans: DataFrame) -> DataFrame:
+    """Clicks per key and batch up to and including each user's ban batch."""
+    return (per.join(bans, "user_id", "left")
+            .where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch")))
+            .select(*TOTAL_KEY, "batch", "n"))
 
 
 def admitted_totals(admitted: DataFrame) -> DataFrame:

@@ -35,16 +35,16 @@ def process_click_batch(records: DataFrame, batch_id: int, store: ClickStateStor
         clicks = clicks.persist()
         # The day filter is pushed into the database query; a batch spans few days.
         days = [r.dt for r in clicks.select("dt").distinct().collect()]
-        admitted, bans = fraud.blacklist_step(clicks, store.read_blacklist(),
-                                              store.read_totals(days), threshold, batch_seconds)
-        admitted = admitted.persist()
+        per = fraud.clicks_per_key_batch(clicks, store.read_blacklist(), batch_seconds).persist()
+        bans = fraud.first_crossings(per, store.read_totals(days), threshold).persist()
+        admitted = fraud.admit(per, bans).persist()
         store.commit_batch(
             JOB, batch_id,
             totals_delta=fraud.admitted_totals(admitted),
             bans=bans.select("user_id", fraud.batch_start("ban_batch", batch_seconds).alias("banned_at")),
             report=fraud.admitted_per_batch(records, admitted, batch_seconds))
-        admitted.unpersist()
-        clicks.unpersist()
+        for cached in (admitted, bans, per, clicks):
+            cached.unpersist()
         return True
     finally:
         records.unpersist()

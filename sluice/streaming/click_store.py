@@ -58,9 +58,11 @@ class ClickStateStore:
 
     def create_tables(self) -> None:
         """Create any missing table."""
-        for table, cols in self._ddl().items():
-            if not jdbc.table_exists(self.spark, self.url, table, self.properties):
-                jdbc.execute(self.spark, self.url, [f"CREATE TABLE {q(table)} ({cols})"], self.properties)
+        ddl = self._ddl()
+        present = jdbc.existing_tables(self.spark, self.url, list(ddl), self.properties)
+        missing = [f"CREATE TABLE {q(t)} ({cols})" for t, cols in ddl.items() if t not in present]
+        if missing:
+            jdbc.execute(self.spark, self.url, missing, self.properties)
 
     # -- reads ------------------------------------------------------------------
     def _read(self, table: str) -> DataFrame:
