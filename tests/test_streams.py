@@ -156,3 +156,48 @@ def test_closing_windows_emit_once(spark, scratch_dir):
     assert emitted.count() > 0
     assert emitted.groupBy("window_start", "word").count().where("count > 1").count() == 0
     assert set(rows(emitted, keys)) <= set(rows(final, keys))
+
+
+def test_watched_folder_picks_each_file_once(spark, scratch_dir):
+    incoming = f"{scratch_dir}/incoming"
+    os.makedirs(incoming)
+
+    def drop(name, text, stamp):
+        path = f"{incoming}/{name}"
+        with open(path, "w") as f:
+            f.write(text)
+        os.utime(path, (stamp, stamp))
+
+    base = 1740787200  # 2025-03-01 00:00:00 UTC, a multiple of 5 seconds
+    drop("a.txt", "x\ty\nx\n", base)
+    first = streams.file_stream_word_count(spark, incoming, f"{scratch_dir}/job")
+    assert rows(first, ["word", "count"]) == [("x", 2), ("y", 1)]
+    drop("b.txt", "y z \n", base + 7)
+    again = streams.file_stream_word_count(spark, incoming, f"{scratch_dir}/job")
+    got = {(r.batch_start.second, r.word): r["count"] for r in again.collect()}
+    assert got == {(0, "x"): 2, (0, "y"): 1, (5, "y z "): 1}
+
+
+def test_course_stats_survive_restart(spark, scratch_dir):
+    folder = os.path.join(data_root(), "sf0.001")
+    feed = load_table(spark, folder, "score_feed")
+    replay.write_batch_folders(feed, "arrival_ts", 86400, f"{scratch_dir}/days")
+    schema = "arrival_ts timestamp, line string, batch_id bigint"
+
+    def run(limit=None):
+        src = replay.stream_batch_folders(spark, f"{scratch_dir}/days", schema, f"{scratch_dir}/ck/p.json", 3)
+        q = jobs.run_update(jobs.running_course_stats(src), f"{scratch_dir}/out", f"{scratch_dir}/ck",
+                            trigger={"processingTime": "0 seconds"})
+        if limit:
+            while len([p for p in q.recentProgress if p["numInputRows"] > 0]) < limit:
+                assert q.exception() is None
+                q.awaitTermination(0.2)
+        else:
+            q.processAllAvailable()
+        q.stop()
+
+    run(limit=2)
+    run()
+    got = jobs.latest_per_key(spark, f"{scratch_dir}/out", ["course"]).select("course", "avg_score", "n", "total")
+    assert_same_rows(got, duckdb_frame(streams.RUNNING_COURSE_STATS_DUCKDB_SQL, folder))
+    assert spark.read.parquet(f"{scratch_dir}/out").select("batch_id").distinct().count() > 2
