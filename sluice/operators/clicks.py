@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.text import int_percent
+from sluice.session import materialize
 
 OTHERS_LABEL = "其他"  # "others": the remainder label of the city-share remark
 
@@ -110,8 +110,10 @@ def rank_by_larger_count(df: DataFrame, group: str, value: str, name: str = "ran
     computed from a histogram of values per group, so a group holding a large
     share of the rows is never sorted in a single task: only the distinct
     values of a group meet in one window, and the ranks join back on
-    (group, value).  NULL groups rank among themselves.
+    (group, value).  NULL groups rank among themselves.  The input is
+    materialized once, as both the histogram and the join read it.
     """
+    df = materialize(df)
     hist = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_same"))
     w = (Window.partitionBy(group).orderBy(F.col(value).desc())
          .rowsBetween(Window.unboundedPreceding, -1))

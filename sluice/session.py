@@ -62,3 +62,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/sluice/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it from
+    there, so a result used by several branches of a plan is not recomputed
+    and its lineage is cut (a lost executor does not force a recomputation
+    from the raw input)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

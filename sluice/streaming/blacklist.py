@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import fraud
+from sluice.session import materialize
 from sluice.streaming.click_store import ClickStateStore
 
 JOB = "click_fraud_blacklist"
@@ -70,12 +71,17 @@ def blacklist_replay(records: DataFrame, blacklist: DataFrame, stored_totals: Da
                      threshold: int = 100, batch_seconds: int = 5) -> dict[str, DataFrame]:
     """The stream's final state computed over a stored log in one pass.
 
+    The de-duplicated log and the per-key batch counts are each read by
+    several branches, so they are materialized in the shared folder once.
+
     Returns ``blacklist`` (user_id, banned_at), ``totals`` (dt, user_id, ad_id,
     count) and ``batches`` (batch_start, admitted).
     """
-    records = fraud.dedupe_records(records)
+    records = materialize(fraud.dedupe_records(records))
     clicks, _ = fraud.parse_clicks(records)
-    admitted, bans = fraud.blacklist_step(clicks, blacklist, stored_totals, threshold, batch_seconds)
+    per = materialize(fraud.clicks_per_key_batch(clicks, blacklist, batch_seconds))
+    bans = fraud.first_crossings(per, stored_totals, threshold)
+    admitted = fraud.admit(per, bans)
     return {
         "blacklist": fraud.final_blacklist(blacklist, bans, batch_seconds),
         "totals": fraud.upsert_add(stored_totals, fraud.admitted_totals(admitted)),
