@@ -31,6 +31,9 @@ def process_click_batch(records: DataFrame, batch_id: int, store: ClickStateStor
         return False
     records = records.persist()
     try:
+        if records.isEmpty():
+            # A batch Spark runs only to advance the watermark: nothing to apply.
+            return False
         clicks, bad = fraud.parse_clicks(records)
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         clicks = clicks.persist()
