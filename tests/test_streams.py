@@ -201,3 +201,33 @@ def test_course_stats_survive_restart(spark, scratch_dir):
     got = jobs.latest_per_key(spark, f"{scratch_dir}/out", ["course"]).select("course", "avg_score", "n", "total")
     assert_same_rows(got, duckdb_frame(streams.RUNNING_COURSE_STATS_DUCKDB_SQL, folder))
     assert spark.read.parquet(f"{scratch_dir}/out").select("batch_id").distinct().count() > 2
+
+
+def test_records_once_across_restart_and_repeated_delivery(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_root(), "sf0.001")
+    log = load_table(spark, folder, "ad_log")
+    # Made-up repeated delivery: some records are read again a day later.
+    again = log.where(F.col("kafka_offset") % 7 == 0).withColumn("kafka_ts", F.col("kafka_ts") + F.expr("INTERVAL 1 DAY"))
+    replay.write_batch_folders(log.unionByName(again), "kafka_ts", 86400, f"{scratch_dir}/days")
+
+    def run(limit=None):
+        src = replay.stream_batch_folders(spark, f"{scratch_dir}/days", TOPIC_SCHEMA + ", batch_id bigint",
+                                          f"{scratch_dir}/ck/p.json", 2)
+        q = jobs.run_append(jobs.distinct_records(src.drop("batch_id"), delay="3 days"), f"{scratch_dir}/out",
+                            f"{scratch_dir}/ck", trigger={"processingTime": "0 seconds"})
+        if limit:
+            while len([p for p in q.recentProgress if p["numInputRows"] > 0]) < limit:
+                assert q.exception() is None
+                q.awaitTermination(0.2)
+        else:
+            q.processAllAvailable()
+        q.stop()
+
+    run(limit=2)
+    run()
+    out = spark.read.parquet(f"{scratch_dir}/out")
+    keys = ["kafka_topic", "kafka_partition", "kafka_offset"]
+    assert out.count() == log.select(*keys).distinct().count()
+    assert out.groupBy(*keys).count().where("count > 1").count() == 0
