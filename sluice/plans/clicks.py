@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluice.functions.text import first_code_unit_bucket
 from sluice.operators import clicks as ops
 from sluice.session import run_dir
-from sluice.sources.catalog import register_parquet_tables, use_database
+from sluice.sources.catalog import register_parquet_tables, sql_in_database
 from sluice.sources.tables import load_table, table_path
 
 CLICK_TABLES = ("user_visit_action", "product_info", "city_info")
@@ -153,9 +153,8 @@ def top_products_by_area(spark: SparkSession, data_dir: str, n: int = 3,
     two-phase aggregate and a window group limit.
     """
     register_click_catalog(spark, data_dir, database)
-    use_database(spark, database)
     ops.register_city_remark(spark)
-    return spark.sql(TOP_PRODUCTS_SQL.format(n=int(n)))
+    return sql_in_database(spark, database, TOP_PRODUCTS_SQL.format(n=int(n)))
 
 
 def top_products_by_area_frame(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -188,8 +187,7 @@ GROUP BY c.area, p.product_name
 def catalog_area_clicks(spark: SparkSession, data_dir: str, database: str = "shop") -> DataFrame:
     """Clicks per area and product name by SQL over a named catalog database."""
     register_click_catalog(spark, data_dir, database)
-    use_database(spark, database)
-    return spark.sql(CATALOG_AREA_CLICKS_SQL)
+    return sql_in_database(spark, database, CATALOG_AREA_CLICKS_SQL)
 
 
 CITY_REMARK_PER_AREA_SQL = """
@@ -207,9 +205,8 @@ GROUP BY area
 def city_remark_sql_function(spark: SparkSession, data_dir: str, database: str = "shop") -> DataFrame:
     """The city-share remark per area, called by name from SQL."""
     register_click_catalog(spark, data_dir, database)
-    use_database(spark, database)
     ops.register_city_remark(spark)
-    return spark.sql(CITY_REMARK_PER_AREA_SQL)
+    return sql_in_database(spark, database, CITY_REMARK_PER_AREA_SQL)
 
 
 def rank_area_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_grade_quantiles_rank_error(spark):
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(0.01 * n, 1), (subject, q)
 
 
-def test_heavy_words_contract(spark):
+def test_heavy_words_tolerances(spark):
     d = folder("sf0.01")
     counts = {r.word: r["count"] for r in words.word_count(spark, d).collect()}
     n = sum(counts.values())
@@ -157,3 +157,18 @@ def test_tokens_and_counts_agree(spark):
     assert word_ops.explode_words(lines).count() == total
     clicks_, _ = fraud.parse_clicks(fraud.dedupe_records(load_table(spark, d, "ad_log")))
     assert fraud.daily_user_ad_counts(clicks_).agg(F.sum("count")).first()[0] == clicks_.count()
+
+
+def test_catalog_never_replaces_managed_tables(spark):
+    import pytest
+
+    from sluice.sources.catalog import register_parquet_tables
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS guarded")
+    spark.sql("CREATE TABLE IF NOT EXISTS guarded.city_info (city_id BIGINT) USING parquet")
+    with pytest.raises(ValueError):
+        register_parquet_tables(spark, "guarded", {"city_info": os.path.join(folder("odd"), "city_info.parquet")})
+    assert spark.table("guarded.city_info").columns == ["city_id"]
+    register_parquet_tables(spark, "guarded", {"product_info": os.path.join(folder("odd"), "product_info.parquet")})
+    register_parquet_tables(spark, "guarded", {"product_info": os.path.join(folder("sf0.01"), "product_info.parquet")})
+    assert spark.table("guarded.product_info").count() == load_table(spark, folder("sf0.01"), "product_info").count()
