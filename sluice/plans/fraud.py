@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from sluice.sources.tables import load_table
 from sluice.streaming.blacklist import blacklist_replay
 
 
+def _utc_micros(text: str) -> int:
+    moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+    return int(moment.timestamp()) * 1_000_000
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.dedupe_records(load_table(spark, data_dir, "ad_log"))
 
@@ -154,9 +161,10 @@ def merged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_touched_totals(spark: SparkSession, data_dir: str,
                           t0: str = "2025-03-01 00:00:00", t1: str = "2025-03-02 00:00:00") -> DataFrame:
-    """Stored totals of the keys touched by records received in ``[t0, t1)`` (UTC)."""
-    clicks = _clicks(spark, data_dir).where(
-        (F.col("kafka_ts") >= F.to_timestamp(F.lit(t0))) & (F.col("kafka_ts") < F.to_timestamp(F.lit(t1))))
+    """Stored totals of the keys touched by records received in ``[t0, t1)``
+    (``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session's time zone)."""
+    lo, hi = (F.timestamp_micros(F.lit(_utc_micros(t))) for t in (t0, t1))
+    clicks = _clicks(spark, data_dir).where((F.col("kafka_ts") >= lo) & (F.col("kafka_ts") < hi))
     return fraud.lookup_touched(load_table(spark, data_dir, "ad_user_count"), clicks)
 
 

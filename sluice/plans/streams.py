@@ -44,7 +44,7 @@ def file_stream_word_count(spark: SparkSession, folder: str, out_dir: str, secon
 
 
 def custom_source_word_count(spark: SparkSession, data_dir: str, seconds: int = 5,
-                             hours_per_trigger: int = 24) -> DataFrame:
+                             hours_per_trigger: int = 96) -> DataFrame:
     """Word counts per interval over socket lines delivered by the replayable
     ``batch_folders`` source (hour folders, whole hours per trigger)."""
     base = run_dir(spark, "custom_source_word_count")
