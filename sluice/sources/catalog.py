@@ -28,7 +28,7 @@ def register_parquet_tables(spark: SparkSession, database: str, tables: dict[str
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}{location}")
     for name, path in tables.items():
         qualified = f"{_ident(database)}.{_ident(name)}"
-        if spark.catalog.tableExists(name, database):
+        if spark.catalog.tableExists(f"{database}.{name}"):
             kind = spark.catalog.getTable(f"{database}.{name}").tableType
             if kind != "EXTERNAL":
                 raise ValueError(f"{database}.{name} is a {kind.lower()} table; not replacing it")

@@ -32,9 +32,10 @@ def write_batch_folders(df: DataFrame, ts: str, seconds: int, path: str) -> int:
 
     Only the distinct intervals are ranked; their number is bounded by the time
     span divided by the interval, and they are broadcast to the rows when that
-    count is small enough (checked first), so the rows themselves are never
-    shuffled: each task writes its rows into the folders of the intervals it
-    holds.
+    count is small enough (checked first).  Rows are then range-partitioned on
+    (batch id, a hash of the row), so each task writes a contiguous run of
+    intervals: folders get few files even when the input is not in time order,
+    and an interval larger than one task is still split across several.
     """
     interval = F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("bigint")
     tagged = df.withColumn("_interval", interval)
@@ -43,7 +44,9 @@ def write_batch_folders(df: DataFrame, ts: str, seconds: int, path: str) -> int:
              .persist())
     n = ranks.count()
     side = F.broadcast(ranks) if n <= BROADCAST_INTERVALS else ranks
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
     (tagged.join(side, "_interval").drop("_interval")
+     .repartitionByRange("batch_id", spread)
      .write.mode("errorifexists").partitionBy("batch_id").parquet(path))
     ranks.unpersist()
     return n
