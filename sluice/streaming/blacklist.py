@@ -37,10 +37,10 @@ def process_click_batch(records: DataFrame, batch_id: int, store: ClickStateStor
         clicks, bad = fraud.parse_clicks(records)
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         clicks = clicks.persist()
-        # The day filter is pushed into the database query; a batch spans few days.
-        days = [r.dt for r in clicks.select("dt").distinct().collect()]
         per = fraud.clicks_per_key_batch(clicks, store.read_blacklist(), batch_seconds).persist()
-        bans = fraud.first_crossings(per, store.read_totals(days), threshold).persist()
+        stored = store.read_touched_totals(per)
+        bans = fraud.first_crossings(per, stored, threshold).persist()
+        bans.count()
         admitted = fraud.admit(per, bans).persist()
         store.commit_batch(
             JOB, batch_id,

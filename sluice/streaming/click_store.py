@@ -37,6 +37,7 @@ class ClickStateStore:
         self.stage_totals = f"{prefix}stage_totals"
         self.stage_bans = f"{prefix}stage_bans"
         self.stage_report = f"{prefix}stage_report"
+        self.stage_keys = f"{prefix}stage_keys"
 
     # -- schema -----------------------------------------------------------------
     def _ddl(self) -> dict[str, str]:
@@ -54,6 +55,8 @@ class ClickStateStore:
             self.stage_totals: totals_cols,
             self.stage_bans: ban_cols,
             self.stage_report: report_cols,
+            self.stage_keys: f'{q("dt")} VARCHAR(10) NOT NULL, {q("user_id")} {KEY_TYPE} NOT NULL, '
+                             f'{q("ad_id")} {KEY_TYPE} NOT NULL',
         }
 
     def create_tables(self) -> None:
@@ -73,6 +76,19 @@ class ClickStateStore:
         df = self._read(self.totals)
         return df.where(F.col("dt").isin(days)) if days is not None else df
 
+    def read_touched_totals(self, keys: DataFrame) -> DataFrame:
+        """Stored totals of ``keys`` (``dt, user_id, ad_id``) only.
+
+        The keys are staged in the database and joined there, so a batch
+        fetches the totals it touched instead of scanning whole days.
+        """
+        jdbc.overwrite_jdbc(keys.select("dt", "user_id", "ad_id").distinct(), self.url, q(self.stage_keys),
+                            self.properties)
+        on = " AND ".join(f"t.{q(c)} = k.{q(c)}" for c in ("dt", "user_id", "ad_id"))
+        query = (f'SELECT t.{q("dt")}, t.{q("user_id")}, t.{q("ad_id")}, t.{q("count")} '
+                 f'FROM {q(self.totals)} t JOIN {q(self.stage_keys)} k ON {on}')
+        return jdbc.read_jdbc_query(self.spark, self.url, query, {}, self.properties)
+
     def read_blacklist(self) -> DataFrame:
         return self._read(self.blacklist)
 
