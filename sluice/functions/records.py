@@ -16,11 +16,6 @@ from sluice.functions.text import split_fields, trim_control
 INTEGER_TEXT = "^[+-]?[0-9]+$"
 
 
-def _field(fields: Column, i: int) -> Column:
-    """Zero-based field, NULL when the record is too short."""
-    return F.get(fields, i)
-
-
 def _first_failure(*checks: tuple[Column, str]) -> Column:
     """The reason of the first failing check, else NULL."""
     expr = None

@@ -87,29 +87,17 @@ def insert_if_absent(blacklist: DataFrame, candidates: DataFrame) -> tuple[DataF
     return fresh, after
 
 
-def blacklist_step(clicks: DataFrame, blacklist: DataFrame, stored_totals: DataFrame,
-                   threshold: int = 100, batch_seconds: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Apply the ban loop to clicks spanning any number of batches.
-
-    ``clicks`` are valid clicks with ``dt`` and ``kafka_ts``; batches are the
-    epoch-aligned ``batch_seconds`` intervals of ``kafka_ts``.  Batch ``b``
-    admits the clicks of users not in ``blacklist`` and not banned after an
-    earlier batch; after ``b`` a user is banned when a key that ``b`` touched has
-    reached ``threshold`` (stored total plus admitted clicks).
-
-    A user's bans depend only on that user's own keys, and totals only grow, so
-    no iteration is needed: clicks are counted per key and batch, a running
-    total per key gives the first batch that crosses the threshold, and the
-    user's clicks up to and including that batch are admitted.  Rows per key
-    are bounded by the number of batches in a day, so a hot user or ad never
-    lands whole in one task.
-
-    Returns ``(admitted, bans)``: admitted clicks per ``(dt, user_id, ad_id,
-    batch)`` with count ``n``, and ``(user_id, ban_batch)`` for new bans.
-    """
-    per = clicks_per_key_batch(clicks, blacklist, batch_seconds)
-    bans = first_crossings(per, stored_totals, threshold)
-    return admit(per, bans), bans
+# The ban loop.  Batch ``b`` (an epoch-aligned interval of receive time)
+# admits the clicks of users not on the blacklist and not banned after an
+# earlier batch; after ``b`` a user is banned when a key that ``b`` touched
+# has reached the threshold (stored total plus admitted clicks).  A user's bans
+# depend only on that user's own keys and totals only grow, so no iteration is
+# needed: clicks are counted per key and batch (clicks_per_key_batch), a
+# running total per key gives each user's first crossing (first_crossings), and
+# the user's clicks up to and including that batch are admitted (admit).  Rows
+# per key are bounded by the number of batches in a day, so a hot user or ad
+# never lands whole in one task, and clicks spanning any number of batches give
+# the same result as one step per batch.
 
 
 def clicks_per_key_batch(clicks: DataFrame, blacklist: DataFrame, batch_seconds: int = 5) -> DataFrame:

@@ -37,11 +37,6 @@ def register_parquet_tables(spark: SparkSession, database: str, tables: dict[str
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_literal(path)}")
 
 
-def use_database(spark: SparkSession, database: str) -> None:
-    """Make ``database`` the current one, so SQL may name tables unqualified."""
-    spark.catalog.setCurrentDatabase(database)
-
-
 def sql_in_database(spark: SparkSession, database: str, statement: str) -> DataFrame:
     """Run ``statement`` with ``database`` as the current database.
 
