@@ -78,6 +78,7 @@ def parse_ad_value(df: DataFrame, value: str = "value") -> DataFrame:
     out = out.select(
         *df.columns, "reject_reason",
         F.when(ok, F.get(f, 0).try_cast("bigint")).alias("event_ms"),
+        F.when(ok, F.get(f, 0)).alias("event_ms_text"),
         *[F.when(ok, F.get(f, i)).alias(name) for i, name in
           enumerate(["area", "city_name", "user_id", "ad_id"], start=1)])
     return (out.withColumn("event_time", F.timestamp_millis(F.col("event_ms")))

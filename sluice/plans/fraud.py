@@ -35,7 +35,7 @@ sp AS (SELECT *, CASE WHEN length(value) > 0 AND length(regexp_replace(value, '
                       ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS f FROM rec),
 clicks AS (
   SELECT kafka_topic, kafka_partition, kafka_offset, kafka_ts,
-         TRY_CAST(f[1] AS BIGINT) AS ms, f[2] AS area, f[3] AS city_name, f[4] AS user_id, f[5] AS ad_id,
+         TRY_CAST(f[1] AS BIGINT) AS ms, f[1] AS ms_text, f[2] AS area, f[3] AS city_name, f[4] AS user_id, f[5] AS ad_id,
          CAST(DATE '1970-01-01' + CAST(floor(TRY_CAST(f[1] AS BIGINT) / 86400000) AS INTEGER) AS VARCHAR) AS dt,
          make_timestamp(TRY_CAST(f[1] AS BIGINT) * 1000) AS event_time
   FROM sp
@@ -90,7 +90,7 @@ SELECT dt, CAST(count(DISTINCT user_id) AS BIGINT) AS users FROM clicks GROUP BY
 """
 
 PUBLISH_AD_RECORDS_DUCKDB_SQL = "WITH " + CLICKS_DUCKDB_CTE + """
-SELECT CAST(NULL AS BLOB) AS key, CAST(ms AS VARCHAR) || ' ' || area || ' ' || city_name || ' ' || user_id
+SELECT CAST(NULL AS BLOB) AS key, ms_text || ' ' || area || ' ' || city_name || ' ' || user_id
        || ' ' || ad_id AS value FROM clicks
 """
 
@@ -179,8 +179,10 @@ def approx_daily_ad_users(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def ad_records(clicks: DataFrame) -> DataFrame:
-    """Keyless topic records ``<epoch_ms> <area> <city_name> <user_id> <ad_id>``."""
-    ms = F.unix_millis(F.col("event_time")).cast("string")
+    """Keyless topic records ``<epoch_ms> <area> <city_name> <user_id> <ad_id>``:
+    the first five fields of each record as received, re-joined by single spaces."""
+    ms = (F.col("event_ms_text") if "event_ms_text" in clicks.columns
+          else F.unix_millis(F.col("event_time")).cast("string"))
     return clicks.select(F.lit(None).cast("binary").alias("key"),
                          F.concat_ws(" ", ms, "area", "city_name", "user_id", "ad_id").alias("value"))
 
@@ -190,7 +192,8 @@ def publish_ad_records(spark: SparkSession, data_dir: str, topic: str | None = N
     """Re-encode valid clicks as topic records and, given a broker, write them to ``topic``."""
     from sluice.sources.kafka import publish_records
 
-    records = ad_records(_clicks(spark, data_dir))
+    clicks, _ = fraud.parse_clicks(_records(spark, data_dir), extra=("event_ms_text",))
+    records = ad_records(clicks)
     if topic and bootstrap_servers:
         publish_records(records, topic, bootstrap_servers)
     return records
