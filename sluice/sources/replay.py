@@ -60,8 +60,12 @@ class _FilesPartition(InputPartition):
 
 
 def _filesystem(path: str):
+    """(file system, path within it) for a local path or a URI; Spark's
+    single-slash ``file:/x`` form is accepted too."""
     from pyarrow import fs
 
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path[len("file:"):]
     return fs.FileSystem.from_uri(path)
 
 
@@ -109,8 +113,11 @@ class BatchFolderStreamReader(DataSourceStreamReader):
         ``maxPartitionBytes`` (a larger file gets a partition of its own)."""
         from pyarrow import fs as pafs
 
+        from urllib.parse import urlparse
+
         fs, root = _filesystem(self.path)
-        scheme = self.path.split("://")[0] + "://" if "://" in self.path else ""
+        uri = urlparse(self.path)
+        prefix = f"{uri.scheme}://{uri.netloc}" if "://" in self.path else ""
         parts, current, size = [], [], 0
         for b in range(int(start["batch"]) + 1, int(end["batch"]) + 1):
             infos = fs.get_file_info(pafs.FileSelector(f"{root}/batch_id={b}", allow_not_found=True))
@@ -120,7 +127,7 @@ class BatchFolderStreamReader(DataSourceStreamReader):
                 if current and size + info.size > self.max_bytes:
                     parts.append(_FilesPartition(current))
                     current, size = [], 0
-                current.append((b, scheme + info.path))
+                current.append((b, prefix + info.path))
                 size += info.size
         if current:
             parts.append(_FilesPartition(current))
