@@ -76,7 +76,7 @@ def top_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def qa_corpus_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The corpus report as one table ``section, item, value``: hot questions,
     hot tags, most-liked answers, frequent terms, mean title length and topics."""
-    answers = _answers(spark, data_dir).persist()
+    answers = _answers(spark, data_dir)
     def s(name):
         return F.lit(name).alias("section")
     parts = [

@@ -126,7 +126,7 @@ def grade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``section, name, subject, metric, value`` for display."""
     from pyspark.sql import functions as F
 
-    grades = _grades(spark, data_dir).persist()
+    grades = _grades(spark, data_dir)
     summary = g.describe_grades(grades)
     parts = [
         summary.select(F.lit("summary").alias("section"), F.lit(None).cast("string").alias("name"),

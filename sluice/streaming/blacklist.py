@@ -29,7 +29,7 @@ def process_click_batch(records: DataFrame, batch_id: int, store: ClickStateStor
     """Apply one micro-batch of topic records; False when it was already applied."""
     if store.committed(JOB, batch_id):
         return False
-    records = records.persist()
+    cached = [records.persist()]
     try:
         if records.isEmpty():
             # A batch Spark runs only to advance the watermark: nothing to apply.
@@ -37,21 +37,24 @@ def process_click_batch(records: DataFrame, batch_id: int, store: ClickStateStor
         clicks, bad = fraud.parse_clicks(records)
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         clicks = clicks.persist()
+        cached.append(clicks)
         per = fraud.clicks_per_key_batch(clicks, store.read_blacklist(), batch_seconds).persist()
+        cached.append(per)
         stored = store.read_touched_totals(per)
         bans = fraud.first_crossings(per, stored, threshold).persist()
-        bans.count()
+        cached.append(bans)
+        bans.count()  # read the touched totals while this batch's keys are staged
         admitted = fraud.admit(per, bans).persist()
+        cached.append(admitted)
         store.commit_batch(
             JOB, batch_id,
             totals_delta=fraud.admitted_totals(admitted),
             bans=bans.select("user_id", fraud.batch_start("ban_batch", batch_seconds).alias("banned_at")),
             report=fraud.admitted_per_batch(records, admitted, batch_seconds))
-        for cached in (admitted, bans, per, clicks):
-            cached.unpersist()
         return True
     finally:
-        records.unpersist()
+        for frame in reversed(cached):
+            frame.unpersist()
 
 
 def start_blacklist_stream(records: DataFrame, store: ClickStateStore, checkpoint: str,
