@@ -112,7 +112,8 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "windowed_word_count")
     counts = jobs.windowed_word_count(jobs.table_stream(spark, data_dir, "text_lines"))
-    _finish(jobs.run_complete(counts, f"{base}/out", f"{base}/checkpoint", order_by=["window_start"]))
+    _finish(jobs.run_complete(counts, f"{base}/out", f"{base}/checkpoint"))
+    # Ordered once, when the current table is read, rather than on every trigger.
     return jobs.latest_complete(spark, f"{base}/out").orderBy("window_start", "word")
 
 

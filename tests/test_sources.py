@@ -68,3 +68,13 @@ def test_insert_if_absent(spark):
     assert sorted(r.user_id for r in fresh.collect()) == ["7", "9"]
     assert sorted((r.user_id, r.is_new) for r in after.collect()) == [(" 7", False), ("7", True), ("8", False), ("9", True)]
     assert after.where(F.col("is_new")).count() == 2
+
+
+def test_command_line_help():
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-m", "sluice", "--help"], capture_output=True, text=True, cwd=root,
+                          timeout=120)
+    assert done.returncode == 0 and "top-products" in done.stdout and "blacklist-stream" in done.stdout
