@@ -59,6 +59,19 @@ def texts(column: pa.Array) -> list[str]:
     return [text or "" for text in column.to_pylist()]
 
 
+def portions(documents: list[bytes], size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """Consecutive texts in groups of about ``size`` bytes, to bound what arrays over their characters take."""
+    group, total = [], 0
+    for text in documents:
+        group.append(text)
+        total += len(text)
+        if total >= size:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it from there.
 

@@ -102,16 +102,15 @@ def train(samples: list[tuple[bytes, str]], epochs: int = 8, batch: int = 64, ra
 def _window_scores(network: ByteNetwork, tables: dict[int, list[np.ndarray]], data: np.ndarray) -> np.ndarray:
     """Softmax of each window of a stream of whole windows."""
     out, size = [], 256 * WINDOW
-    stream = np.concatenate([data, np.full(4, 32, np.uint8)]).astype(np.intp)
-    pairs = stream[:-1] * 256 + stream[1:]
+    stream = np.concatenate([data, np.full(4, 32, np.uint8)])
     for at in range(0, len(data), size):
-        n = min(size, len(data) - at)
-        here, later = pairs[at:at + n], pairs[at + 2:at + 2 + n]
-        two = tables[2][0].take(here, axis=0)
-        three = tables[3][0].take(here, axis=0)
-        three += tables[3][1].take(stream[at + 2:at + 2 + n], axis=0)
-        four = tables[4][0].take(here, axis=0)
-        four += tables[4][1].take(later, axis=0)
+        own = stream[at:at + size + 4].astype(np.intp)
+        pairs, n = own[:-1] * 256 + own[1:], min(size, len(data) - at)
+        two = tables[2][0].take(pairs[:n], axis=0)
+        three = tables[3][0].take(pairs[:n], axis=0)
+        three += tables[3][1].take(own[2:2 + n], axis=0)
+        four = tables[4][0].take(pairs[:n], axis=0)
+        four += tables[4][1].take(pairs[2:2 + n], axis=0)
         feature = np.concatenate([r.reshape(-1, WINDOW, FILTERS).max(axis=1) for r in (two, three, four)], axis=1)
         out.append(_softmax(feature @ network.dense + network.bias))
     return np.concatenate(out)
