@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.frames import byte_texts, map_batches, record_batch, ship_library
+from sluice.llm.frames import byte_texts, map_batches, portions, record_batch, ship_library
 from sluice.sources.tables import load_table
 
 WIDTHS = (2, 3, 4)
@@ -166,7 +166,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
         return record_batch(window=pa.array(windows, pa.binary()), language=pa.array(names, pa.string()))
 
     sample = map_batches(rows.where(place < share), cut, "window binary, language string").collect()
-    usable = sorted((bytes(r.window), r.language) for r in sample if _has_letter(bytes(r.window).decode(errors="ignore").encode()))
+    windows = [(bytes(row.window), row.language) for row in sample]
+    usable = sorted(own for own in windows if _has_letter(own[0].decode(errors="ignore").encode()))  # cuts may split a character
     return train(usable) if usable else ByteNetwork([], {}, np.zeros((0, 0)), np.zeros(0))
 
 
@@ -179,8 +180,13 @@ def language_of(network: ByteNetwork, spark: SparkSession, text: Column) -> Colu
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = shared.value.pair_tables() if shared.value.languages else None
         for batch in batches:
-            names, scores = predict(shared.value, byte_texts(batch), tables)
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+            names, scores = [], [np.zeros(0)]
+            for own in portions(byte_texts(batch)):
+                found, certainty = predict(shared.value, own, tables)
+                names += found
+                scores.append(certainty)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))],
+                                             ["lang_pred", "score"])
 
     return identify.asNondeterministic()(text)  # costly: never evaluate it twice for one row
 

@@ -1,8 +1,8 @@
 """Tokenizing whole texts with public tokenizer files.
 
 A tokenizer treats what white space separates independently, so each distinct
-piece of a text is encoded once per worker and remembered; ids are kept as bytes,
-which makes a text's ids one join of remembered pieces.
+piece of a text is encoded once and remembered by the worker while it stays in use;
+ids are kept as bytes, which makes a text's ids one join of remembered pieces.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ _encoders: dict[str, PieceEncoder] = {}
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with the tokenizer stored at ``path``."""
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # what was remembered before ``memo`` was last full
         keeps_space = bool(self._ids(" "))
         self.pattern = _KEPT if keeps_space else _DROPPED
         # Many new pieces are encoded in one call, divided by a mark that no piece holds.
@@ -61,11 +62,13 @@ class PieceEncoder:
         out: list[bytes] = []
         for at in range(0, len(texts), 256):
             if len(self.memo) > self.remembered:
-                self.memo.clear()
+                self.older, self.memo = self.memo, {}
             split = [None if any(token in text for token in self.special) else self.pattern.findall(text)
                      for text in texts[at:at + 256]]
             new = {piece for pieces in split if pieces for piece in pieces if piece not in self.memo}
-            self._learn(sorted(new))
+            known = new & self.older.keys()
+            self.memo.update((piece, self.older[piece]) for piece in known)
+            self._learn(sorted(new - known))
             recall = self.memo.__getitem__
             out += [self._ids(text) if pieces is None else b"".join(map(recall, pieces))
                     for text, pieces in zip(texts[at:at + 256], split)]
