@@ -8,7 +8,7 @@ the job or vanishing silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sluice.functions.text import split_fields, trim_control
@@ -32,11 +32,21 @@ def split_valid(parsed: DataFrame, columns: list[str],
     return good, bad
 
 
+def set_aside(rejected: DataFrame, path: str) -> int:
+    """Write rejected rows to the new folder ``path`` and return their number, in one pass."""
+    seen = Observation("rejected")
+    rejected.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+    return seen.get["n"]
+
+
 def epoch_ms_day(ms: Column) -> Column:
     """``yyyy-MM-dd`` of epoch milliseconds in UTC, independent of the session zone."""
     return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int")).cast("string")
 
 
+# Epoch milliseconds of the years 1 to 9999, the range of Spark's timestamps and of ten-character days.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
 # Whole-record shapes, equivalent to splitting like Java's String.split and
 # checking the fields: ``[^ ]+`` is a non-empty space-separated field and a
 # tail of `` .*`` holds ignored extra fields or trailing spaces.
@@ -61,16 +71,17 @@ def parse_ad_value(df: DataFrame, value: str = "value") -> DataFrame:
     """Parse ``<epoch_ms> <area> <city_name> <user_id> <ad_id>`` click records.
 
     Fields are split on single spaces after dropping trailing spaces.  A record
-    needs five or more fields, an integer first field and non-empty fields two to
-    five; further fields are ignored.  Text fields are kept exactly.
+    needs five or more fields, an integer first field that is a time in the years 1 to 9999
+    and non-empty fields two to five; further fields are ignored.  Text fields are kept exactly.
     """
     v = F.col(value)
     ms = F.regexp_extract(v, "^([+-]?[0-9]+) ", 1).try_cast("bigint")
     f = F.col("_f")
-    out = _checked(df, v.rlike(AD_RECORD) & ms.isNotNull(), split_fields(v, " "), [
+    out = _checked(df, v.rlike(AD_RECORD) & F.coalesce(ms.between(FIRST_MS, LAST_MS), F.lit(False)), split_fields(v, " "), [
         (v.isNull() | (F.length(v) == 0), "empty record"),
         (F.size(f) < 5, "fewer than five fields"),
         (~F.get(f, 0).rlike(INTEGER_TEXT) | F.get(f, 0).try_cast("bigint").isNull(), "event time is not an integer"),
+        (~F.get(f, 0).try_cast("bigint").between(FIRST_MS, LAST_MS), "event time is out of range"),
         ((F.length(F.get(f, 1)) == 0) | (F.length(F.get(f, 2)) == 0)
          | (F.length(F.get(f, 3)) == 0) | (F.length(F.get(f, 4)) == 0), "empty field"),
     ])
@@ -128,6 +139,17 @@ def parse_student_line(df: DataFrame, line: str = "line") -> DataFrame:
                       F.when(ok, F.get(f, 7).try_cast("int")).alias("score"))
 
 
+def json_document(line: Column) -> Column:
+    """The line as a variant if it is exactly one JSON value, else NULL.
+
+    Spark's parser stops after the first value, so the line is parsed as the first element of
+    an array whose second and last element is known.  A repeated field name makes a line invalid.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"end"]')))
+    alone = (F.try_variant_get(framed, "$[1]", "string") == "end") & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
+
+
 def parse_grade_json(df: DataFrame, line: str = "line") -> DataFrame:
     """Bind a JSON grade line to ``name, grade, subject, year``.
 
@@ -135,16 +157,15 @@ def parse_grade_json(df: DataFrame, line: str = "line") -> DataFrame:
     matter).  ``grade`` is a JSON integer or a string of digits; anything else,
     null or a missing field gives NULL.  The line is parsed once.
     """
-    out = df.withColumn("_doc", F.try_parse_json(F.col(line)))
+    out = df.withColumn("_doc", json_document(F.col(line)))
     doc = F.col("_doc")
     is_object = F.ltrim(F.col(line), F.lit("\t\n\r ")).startswith("{")
     out = out.withColumn("reject_reason", _first_failure(
         (doc.isNull(), "not valid JSON"),
         (~is_object, "not a JSON object"),
-    )).withColumn("_grade", F.to_json(F.try_variant_get(doc, "$.grade", "variant")))
-    g = F.col("_grade")
-    grade = (F.when(g.rlike("^-?[0-9]+$"), g.try_cast("bigint"))
-             .when(g.rlike('^"[0-9]+"$'), F.regexp_extract(g, '^"([0-9]+)"$', 1).try_cast("bigint")))
+    )).withColumn("_grade", F.try_variant_get(doc, "$.grade", "variant"))
+    kind, text = F.schema_of_variant("_grade"), F.try_variant_get("_grade", "$", "string")
+    grade = F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike("^[0-9]+\\z")), text.try_cast("bigint"))
     ok = F.col("reject_reason").isNull()
     return out.select(*df.columns, "reject_reason",
                       F.when(ok, F.try_variant_get(doc, "$.name", "string")).alias("name"),

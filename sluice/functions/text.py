@@ -15,29 +15,23 @@ from pyspark.sql import functions as F
 HAN_CLASS = "\\x{4E00}-\\x{9FA5}"
 
 
-def _quote(sep: str) -> str:
-    """Java-regex literal for a separator string."""
-    return "\\Q" + sep + "\\E"
-
-
 def split_fields(s: Column | str, sep: str = " ") -> Column:
-    """Split like Java's ``String.split(sep)``.
+    """Split like Java's ``String.split(sep)`` for a separator of one character.
 
     Trailing separators are dropped, inner and leading ones yield empty fields,
     a non-empty string made only of separators gives ``[]`` and ``""`` gives
     ``[""]``.
     """
     s = F.col(s) if isinstance(s, str) else s
-    q = _quote(sep)
-    stripped = F.regexp_replace(s, f"(?:{q})+\\z", "")
+    stripped = F.rtrim(s, F.lit(sep))  # one pass, also over long runs of separators inside the text
     return (F.when((F.length(s) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, q, -1)))
+            .otherwise(F.split(stripped, f"\\Q{sep}\\E", -1)))
 
 
 def trim_control(s: Column | str) -> Column:
     """Strip every character up to U+0020 from both ends, as Java's ``trim``."""
     s = F.col(s) if isinstance(s, str) else s
-    return F.regexp_replace(s, "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
+    return F.btrim(s, F.lit("".join(map(chr, range(33)))))
 
 
 def utf16_length(s: Column | str) -> Column:

@@ -19,8 +19,24 @@ CLICK_COLUMNS = RECORD_KEY + ["event_time", "area", "city_name", "user_id", "ad_
 
 
 def dedupe_records(log: DataFrame) -> DataFrame:
-    """One row per record position; repeated reads are identical copies."""
-    return log.dropDuplicates(RECORD_KEY)
+    """One row per record position.
+
+    Repeated reads are identical copies, so whole rows are compared: that needs no
+    sort, and filters on any column still reach the scan.
+    """
+    return log.select(*RECORD_KEY, "kafka_ts", "value").distinct()
+
+
+def unseen_records(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Distinct records beyond the last offset committed for their topic partition."""
+    partition = RECORD_KEY[:2]
+    seen = records.join(positions.select(*partition, "last_offset"), partition, "left")
+    return dedupe_records(seen.where(F.col("last_offset").isNull() | (F.col("kafka_offset") > F.col("last_offset"))))
+
+
+def last_positions(records: DataFrame) -> DataFrame:
+    """The highest offset of each topic partition as ``last_offset``."""
+    return records.groupBy(*RECORD_KEY[:2]).agg(F.max("kafka_offset").alias("last_offset"))
 
 
 def parse_clicks(log: DataFrame, extra: tuple[str, ...] = ("dt", "kafka_ts")) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +83,7 @@ def upsert_add(stored: DataFrame, new_counts: DataFrame) -> DataFrame:
 
 def lookup_touched(stored: DataFrame, touched_keys: DataFrame) -> DataFrame:
     """Stored totals of the keys a batch touched (semi join, rows unchanged)."""
-    return stored.join(touched_keys.select(*TOTAL_KEY), TOTAL_KEY, "left_semi")
+    return stored.join(touched_keys.select(*TOTAL_KEY).distinct(), TOTAL_KEY, "left_semi")
 
 
 def threshold_users(totals: DataFrame, threshold: int = 100) -> DataFrame:
@@ -101,10 +117,17 @@ def insert_if_absent(blacklist: DataFrame, candidates: DataFrame) -> tuple[DataF
 
 
 def clicks_per_key_batch(clicks: DataFrame, blacklist: DataFrame, batch_seconds: int = 5) -> DataFrame:
-    """Clicks of users not on ``blacklist`` per ``(dt, user_id, ad_id, batch)`` as ``n``."""
-    gated = drop_blocked(clicks, blacklist)
-    return (gated.groupBy(*TOTAL_KEY, batch_index("kafka_ts", batch_seconds).alias("batch"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    """Clicks per ``(dt, user_id, ad_id, batch)`` as ``n`` that ``blacklist`` does not block.
+
+    A ban with a time (``banned_at``, the start of an interval) blocks later intervals only; an
+    entry without one blocks all.
+    """
+    per = (clicks.groupBy(*TOTAL_KEY, batch_index("kafka_ts", batch_seconds).alias("batch"))
+           .agg(F.count(F.lit(1)).alias("n")))
+    since = batch_index("banned_at", batch_seconds) if "banned_at" in blacklist.columns else F.lit(None).cast("bigint")
+    listed = blacklist.select(F.col("user_id").alias("_listed"), since.alias("_since"))
+    blocked = (F.col("user_id") == F.col("_listed")) & (F.col("_since").isNull() | (F.col("batch") > F.col("_since")))
+    return per.join(listed, blocked, "left_anti")
 
 
 def first_crossings(per: DataFrame, stored_totals: DataFrame, threshold: int) -> DataFrame:

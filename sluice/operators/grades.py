@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.records import parse_grade_json, split_valid
+from sluice.functions.records import json_document, parse_grade_json, split_valid
 
 GRADE_COLUMNS = ["file_name", "line_no", "name", "grade", "subject", "year"]
 
@@ -17,7 +17,7 @@ def bind_grades(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def dynamic_docs(lines: DataFrame) -> DataFrame:
     """Each line as a variant document (NULL when not valid JSON); no row dropped."""
-    return lines.select("file_name", "line_no", F.try_parse_json("line").alias("doc"))
+    return lines.select("file_name", "line_no", json_document(F.col("line")).alias("doc"))
 
 
 def describe_grades(grades: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from sluice.functions.text import han_runs, utf16_length, word_terms
 
 
-def distinct_answers(answers: DataFrame) -> DataFrame:
-    """One row per answer_id (repeats are identical copies)."""
-    return answers.dropDuplicates(["answer_id"])
+def distinct_answers(answers: DataFrame, *columns: str) -> DataFrame:
+    """One row per answer with its id and ``columns``.  Repeats are identical copies, so
+    whole rows are compared, which needs no sort."""
+    return answers.select("answer_id", *columns).distinct()
 
 
 def answers_per_question(answers: DataFrame, descending: bool = False) -> DataFrame:

@@ -234,15 +234,16 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return load_table(spark, data_dir, "product_info").orderBy("product_id").limit(n)
 
 
-def partition_by_first_char(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Products placed in partition ``first UTF-16 unit of the name mod n``.
+def partition_by_first_char(spark: SparkSession, data_dir: str, n: int = 3, path: str | None = None) -> DataFrame:
+    """Products stored in partition ``first UTF-16 unit of the name mod n`` of the new table at ``path``.
 
-    The rows are moved by partition id, so partition ``k`` physically holds the
-    rows of bucket ``k``; the reported partition is the one each row sits in.
+    A reader that asks for one partition opens only that partition's folder.
     """
+    path = path or f"{run_dir(spark, 'products_by_first_char')}/products"
     products = load_table(spark, data_dir, "product_info").select("product_id", "product_name")
-    placed = products.repartitionById(n, first_code_unit_bucket("product_name", n))
-    return placed.withColumn("partition", F.spark_partition_id())
+    bucket = first_code_unit_bucket("product_name", n)
+    products.withColumn("partition", bucket).write.partitionBy("partition").parquet(path)
+    return spark.read.schema("product_id bigint, product_name string, partition int").parquet(path)
 
 
 def partition_contents(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

@@ -14,8 +14,8 @@ PRODUCT_COLUMNS = [("product_id", "bigint"), ("product_name", "string"), ("selle
 def load_tab_dimensions(spark: SparkSession, city_path: str, product_path: str) -> tuple[DataFrame, DataFrame]:
     """Typed rows ``kind, id, name, attr`` from the city and product files, and
     the rejected lines (``kind, line``) so callers can count them."""
-    cities, bad_cities = read_delimited(spark, city_path, "\t", CITY_COLUMNS)
-    products, bad_products = read_delimited(spark, product_path, "\t", PRODUCT_COLUMNS)
+    cities, bad_cities = read_delimited(spark, city_path, "\t", CITY_COLUMNS, ("city_id",))
+    products, bad_products = read_delimited(spark, product_path, "\t", PRODUCT_COLUMNS, ("product_id",))
     rows = (products.select(F.lit("product").alias("kind"), F.col("product_id").alias("id"),
                             F.col("product_name").alias("name"), F.col("seller_type").alias("attr"))
             .unionByName(cities.select(F.lit("city").alias("kind"), F.col("city_id").alias("id"),

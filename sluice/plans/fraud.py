@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.records import set_aside
 from sluice.operators import fraud
 from sluice.session import run_dir
 from sluice.sources.tables import load_table
 from sluice.streaming.blacklist import blacklist_replay
 
+log = logging.getLogger(__name__)
+
 
 def _utc_micros(text: str) -> int:
     moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
@@ -140,7 +144,7 @@ def parse_ad_log(spark: SparkSession, data_dir: str, quarantine_path: str | None
     table with their position and reason."""
     clicks, bad = fraud.parse_clicks(_records(spark, data_dir))
     quarantine_path = quarantine_path or f"{run_dir(spark, 'ad_log_quarantine')}/quarantine"
-    bad.write.mode("errorifexists").parquet(quarantine_path)
+    log.info("%d ad records set aside in %s", set_aside(bad, quarantine_path), quarantine_path)
     return clicks.select(*fraud.CLICK_COLUMNS)
 
 

@@ -45,50 +45,49 @@ GROUP BY topic ORDER BY count DESC, topic LIMIT 10
 """
 
 
-def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.distinct_answers(load_table(spark, data_dir, "qa_answers"))
+def _answers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return qa.distinct_answers(load_table(spark, data_dir, "qa_answers"), *columns)
 
 
 def answers_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.answers_per_question(_answers(spark, data_dir))
+    return qa.answers_per_question(_answers(spark, data_dir, "qid"))
 
 
 def tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.tag_frequency(_answers(spark, data_dir))
+    return qa.tag_frequency(_answers(spark, data_dir, "answerer_tags"))
 
 
 def top_answers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return qa.top_answers(_answers(spark, data_dir), k)
+    return qa.top_answers(_answers(spark, data_dir, "qid", "star", "title", "topic"), k)
 
 
 def top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return qa.top_terms(_answers(spark, data_dir), k)
+    return qa.top_terms(_answers(spark, data_dir, "content"), k)
 
 
 def avg_title_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.avg_title_length(_answers(spark, data_dir))
+    return qa.avg_title_length(_answers(spark, data_dir, "title"))
 
 
 def top_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return qa.top_topics(_answers(spark, data_dir), k)
+    return qa.top_topics(_answers(spark, data_dir, "topic"), k)
 
 
 def qa_corpus_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The corpus report as one table ``section, item, value``: hot questions,
     hot tags, most-liked answers, frequent terms, mean title length and topics."""
-    answers = _answers(spark, data_dir)
     def s(name):
         return F.lit(name).alias("section")
     parts = [
-        qa.answers_per_question(answers).limit(k).select(s("hot_questions"), F.col("qid").cast("string").alias("item"),
+        answers_per_question(spark, data_dir).limit(k).select(s("hot_questions"), F.col("qid").cast("string").alias("item"),
                                                          F.col("answers").alias("value")),
-        qa.tag_frequency(answers).limit(k).select(s("hot_tags"), F.col("tag").alias("item"), F.col("count").alias("value")),
-        qa.top_answers(answers, k).select(s("top_answers"), F.col("answer_id").cast("string").alias("item"),
+        tag_frequency(spark, data_dir).limit(k).select(s("hot_tags"), F.col("tag").alias("item"), F.col("count").alias("value")),
+        top_answers(spark, data_dir, k).select(s("top_answers"), F.col("answer_id").cast("string").alias("item"),
                                           F.col("star").cast("bigint").alias("value")),
-        qa.top_terms(answers, k).select(s("top_terms"), F.col("term").alias("item"), F.col("count").alias("value")),
-        qa.avg_title_length(answers).select(s("avg_title_length"), F.lit(None).cast("string").alias("item"),
+        top_terms(spark, data_dir, k).select(s("top_terms"), F.col("term").alias("item"), F.col("count").alias("value")),
+        avg_title_length(spark, data_dir).select(s("avg_title_length"), F.lit(None).cast("string").alias("item"),
                                             F.col("avg_len").alias("value")),
-        qa.top_topics(answers, k).select(s("top_topics"), F.col("topic").alias("item"), F.col("count").alias("value")),
+        top_topics(spark, data_dir, k).select(s("top_topics"), F.col("topic").alias("item"), F.col("count").alias("value")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.functions.records import set_aside
 from sluice.operators import grades as g
 from sluice.operators import students as st
 from sluice.session import run_dir
@@ -11,6 +14,8 @@ from sluice.sources.cells import scan_cells
 from sluice.sources.json import read_json_inferred
 from sluice.sources.tables import load_table
 
+log = logging.getLogger(__name__)
+
 # Typed grade rows in DuckDB: the line must be a JSON object; grade is a JSON
 # integer or a string of digits.
 GRADES_DUCKDB_CTE = """
@@ -156,10 +161,10 @@ def _students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_student_records(spark: SparkSession, data_dir: str, dropped_path: str | None = None) -> DataFrame:
-    """Typed student rows; dropped lines are written out so they can be counted."""
+    """Typed student rows; dropped lines are counted and written out."""
     rows, dropped = st.parse_students(load_table(spark, data_dir, "student_records"))
     dropped_path = dropped_path or f"{run_dir(spark, 'student_dropped')}/dropped"
-    dropped.write.mode("errorifexists").parquet(dropped_path)
+    log.info("%d student lines dropped, kept in %s", set_aside(dropped, dropped_path), dropped_path)
     return rows
 
 

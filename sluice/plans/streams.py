@@ -7,11 +7,13 @@ consumed, and returns the sink's contents.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.records import set_aside
 from sluice.operators import fraud
 from sluice.plans.words import _lines
 from sluice.session import run_dir
@@ -20,6 +22,8 @@ from sluice.sources.kafka import stream_suffix as suffix_records
 from sluice.sources.tables import load_table
 from sluice.streaming import jobs
 
+log = logging.getLogger(__name__)
+
 
 def _finish(query) -> None:
     query.awaitTermination()
@@ -27,11 +31,16 @@ def _finish(query) -> None:
         raise query.exception()
 
 
+def _per_interval(spark: SparkSession, path: str, keys: list[str], value: str) -> DataFrame:
+    """Per key, the sum of what each trigger wrote: two triggers can share an interval."""
+    return spark.read.parquet(path).groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
 def batch_word_count(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
     base = run_dir(spark, "batch_word_count")
     _finish(jobs.run_per_batch(jobs.table_stream(spark, data_dir, "text_lines"),
                                jobs.interval_word_counts(seconds), f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out").drop("batch_id")
+    return _per_interval(spark, f"{base}/out", ["batch_start", "word"], "count")
 
 
 def file_stream_word_count(spark: SparkSession, folder: str, out_dir: str, seconds: int = 5) -> DataFrame:
@@ -40,7 +49,7 @@ def file_stream_word_count(spark: SparkSession, folder: str, out_dir: str, secon
     _finish(jobs.run_per_batch(jobs.text_dir_stream(spark, folder),
                                jobs.interval_word_counts(seconds, sep="\t"),
                                f"{out_dir}/out", f"{out_dir}/checkpoint"))
-    return spark.read.parquet(f"{out_dir}/out").drop("batch_id")
+    return _per_interval(spark, f"{out_dir}/out", ["batch_start", "word"], "count")
 
 
 def custom_source_word_count(spark: SparkSession, data_dir: str, seconds: int = 5,
@@ -51,12 +60,12 @@ def custom_source_word_count(spark: SparkSession, data_dir: str, seconds: int =
     lines = _lines(spark, data_dir).where(F.col("source") == "socket").select("arrival_ts", "line")
     replay.write_batch_folders(lines, "arrival_ts", 3600, f"{base}/folders")
     stream = replay.stream_batch_folders(spark, f"{base}/folders", "arrival_ts timestamp, line string",
-                                         f"{base}/checkpoint/replay_progress.json", hours_per_trigger)
+                                         f"{base}/checkpoint", hours_per_trigger)
     query = jobs.run_per_batch(stream, jobs.interval_word_counts(seconds), f"{base}/out",
                                f"{base}/checkpoint", trigger={"processingTime": "0 seconds"})
     query.processAllAvailable()
     query.stop()
-    return spark.read.parquet(f"{base}/out").drop("batch_id")
+    return _per_interval(spark, f"{base}/out", ["batch_start", "word"], "count")
 
 
 def replay_table_stream(spark: SparkSession, data_dir: str, seconds: int = 3600) -> DataFrame:
@@ -67,7 +76,7 @@ def replay_table_stream(spark: SparkSession, data_dir: str, seconds: int = 3600)
     replay.write_batch_folders(lines, "arrival_ts", seconds, f"{base}/folders")
     stream = replay.stream_batch_folders(
         spark, f"{base}/folders", "arrival_ts timestamp, source string, line string, batch_id bigint",
-        f"{base}/checkpoint/replay_progress.json", 1)
+        f"{base}/checkpoint", 1)
     query = jobs.run_append(stream, f"{base}/out", f"{base}/checkpoint", trigger={"processingTime": "0 seconds"})
     query.processAllAvailable()
     query.stop()
@@ -84,7 +93,7 @@ def restart_running_counts(spark: SparkSession, data_dir: str, hours_per_trigger
 
     def start():
         stream = replay.stream_batch_folders(spark, f"{base}/folders", schema,
-                                             f"{base}/checkpoint/replay_progress.json", hours_per_trigger)
+                                             f"{base}/checkpoint", hours_per_trigger)
         counts = jobs.running_word_count(spark, stream)
         return jobs.run_complete(counts, f"{base}/out", f"{base}/checkpoint",
                                  trigger={"processingTime": trigger})
@@ -117,11 +126,37 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.latest_complete(spark, f"{base}/out").orderBy("window_start", "word")
 
 
+def sliding_word_count(spark: SparkSession, data_dir: str, delay: str = "60 days", size: str = "20 seconds",
+                       slide: str = "10 seconds") -> DataFrame:
+    """Words per sliding window, each window emitted once, after it has closed.
+
+    Lines of a stored table may come in any order, so ``delay`` must cover its time span.
+    When the table has been read, a line far beyond its end closes every window still open;
+    that line's own windows never close.
+    """
+    base = run_dir(spark, "sliding_word_count")
+    lines = _lines(spark, data_dir).select("arrival_ts", "line")
+    closing = f"{base}/closing"
+    lines.limit(0).write.parquet(closing)
+    stream = (jobs.table_stream(spark, data_dir, "text_lines").select("arrival_ts", "line")
+              .unionByName(spark.readStream.schema(lines.schema).parquet(closing)))
+
+    def read_new_files() -> None:
+        _finish(jobs.run_append(jobs.closing_window_word_count(stream, delay, size, slide),
+                                f"{base}/out", f"{base}/checkpoint"))
+
+    read_new_files()
+    beyond = F.expr(f"max(arrival_ts) + INTERVAL {delay} + INTERVAL {size} + INTERVAL 1 day")
+    lines.agg(beyond.alias("arrival_ts"), F.lit("end").alias("line")).write.mode("append").parquet(closing)
+    read_new_files()
+    return spark.read.parquet(f"{base}/out")
+
+
 def batch_score_sum(spark: SparkSession, data_dir: str, seconds: int = 2) -> DataFrame:
     base = run_dir(spark, "batch_score_sum")
     _finish(jobs.run_per_batch(jobs.table_stream(spark, data_dir, "score_feed"),
                                jobs.interval_score_sums(seconds), f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out").drop("batch_id")
+    return _per_interval(spark, f"{base}/out", ["batch_start"], "total")
 
 
 def passing_scores(spark: SparkSession, data_dir: str, cutoff: int = 60) -> DataFrame:
@@ -142,7 +177,7 @@ def parse_scores(spark: SparkSession, data_dir: str, quarantine_path: str | None
     """Typed score rows from the feed; invalid lines go to a quarantine table."""
     scores, bad = jobs.parse_scores(load_table(spark, data_dir, "score_feed"))
     quarantine_path = quarantine_path or f"{run_dir(spark, 'score_quarantine')}/quarantine"
-    bad.write.mode("errorifexists").parquet(quarantine_path)
+    log.info("%d score lines set aside in %s", set_aside(bad, quarantine_path), quarantine_path)
     return scores
 
 

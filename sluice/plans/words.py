@@ -87,10 +87,3 @@ def word_count_to_text(spark: SparkSession, data_dir: str, out_path: str | None
 
 def approx_heavy_words(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:
     return words.heavy_words(_lines(spark, data_dir), support)
-
-
-def sliding_word_count(spark: SparkSession, data_dir: str, size: str = "20 seconds",
-                       slide: str = "10 seconds") -> DataFrame:
-    """Final counts of every sliding window of arrival time (what the
-    closing-window stream emits once each window has closed)."""
-    return words.sliding_word_count(_lines(spark, data_dir), "arrival_ts", size, slide)

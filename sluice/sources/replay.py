@@ -4,11 +4,9 @@
 folder per epoch-aligned interval of a time column that holds rows, numbered
 0, 1, 2, ... in time order (one parallel write).  The ``batch_folders``
 stream source then delivers those folders in order, a fixed number per trigger,
-files packed into partitions by size.  Its position is the last delivered batch id; it is
-stored in the query checkpoint by Spark; the reader also records in
-``progressPath`` how far it has offered data, so a restarted query goes on from
-there.  Data of a batch is always read from Spark's own start offset, so a
-restart neither skips nor repeats a folder.
+files packed into partitions by size.  Its position is the last delivered batch id, which
+Spark logs in the query's checkpoint.  A restarted query goes on from the last
+position logged there, so it neither skips nor repeats a folder.
 """
 
 from __future__ import annotations
@@ -23,16 +21,11 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 FORMAT = "batch_folders"
 
 
-# Interval ranks are broadcast to the rows when there are at most this many.
-BROADCAST_INTERVALS = 1_000_000
-
-
 def write_batch_folders(df: DataFrame, ts: str, seconds: int, path: str) -> int:
     """Write ``df`` under ``path`` split by interval; returns the number of folders.
 
     Only the distinct intervals are ranked; their number is bounded by the time
-    span divided by the interval, and they are broadcast to the rows when that
-    count is small enough (checked first).  Rows are then range-partitioned on
+    span divided by the interval.  Rows are then range-partitioned on
     (batch id, a hash of the row), so each task writes a contiguous run of
     intervals: folders get few files even when the input is not in time order,
     and an interval larger than one task is still split across several.
@@ -43,9 +36,8 @@ def write_batch_folders(df: DataFrame, ts: str, seconds: int, path: str) -> int:
              .withColumn("batch_id", (F.row_number().over(Window.orderBy("_interval")) - 1).cast("bigint"))
              .persist())
     n = ranks.count()
-    side = F.broadcast(ranks) if n <= BROADCAST_INTERVALS else ranks
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    (tagged.join(side, "_interval").drop("_interval")
+    (tagged.join(ranks, "_interval").drop("_interval")
      .repartitionByRange("batch_id", spread)
      .write.mode("errorifexists").partitionBy("batch_id").parquet(path))
     ranks.unpersist()
@@ -74,38 +66,35 @@ class BatchFolderStreamReader(DataSourceStreamReader):
         self.path = options["path"].rstrip("/")
         self.per_trigger = int(options.get("batchesPerTrigger", "1"))
         self.max_bytes = int(options.get("maxPartitionBytes", str(128 * 1024 * 1024)))
-        self.progress_path = options.get("progressPath")
         self.schema = schema
-        self.position = self._stored_progress()
-
-    # how far this source has offered data (the last latest offset it returned)
-    def _stored_progress(self) -> int:
-        if not self.progress_path:
-            return -1
-        fs, p = _filesystem(self.progress_path)
-        try:
-            with fs.open_input_stream(p) as f:
-                return int(json.loads(f.read().decode())["batch"])
-        except (FileNotFoundError, OSError, ValueError, KeyError):
-            return -1
+        self.position = self._logged_position(options["checkpoint"].rstrip("/"))
 
-    def _available(self) -> int:
+    def _logged_position(self, checkpoint: str) -> int:
+        """The position of the latest batch in the checkpoint's offset log, -1 if there is none."""
         from pyarrow import fs as pafs
 
-        fs, root = _filesystem(self.path)
-        found = -1
-        for info in fs.get_file_info(pafs.FileSelector(root, allow_not_found=True)):
-            name = info.base_name
-            if info.type == pafs.FileType.Directory and name.startswith("batch_id="):
-                found = max(found, int(name.split("=", 1)[1]))
-        return found
+        fs, root = _filesystem(checkpoint)
+        logged = [info for info in fs.get_file_info(pafs.FileSelector(f"{root}/offsets", allow_not_found=True))
+                  if info.base_name.isdigit()]
+        if not logged:
+            return -1
+        with fs.open_input_stream(max(logged, key=lambda info: int(info.base_name)).path) as f:
+            lines = [json.loads(line) for line in f.read().decode().splitlines() if line.startswith("{")]
+        return int(next(line["batch"] for line in lines if "batch" in line))
 
     def initialOffset(self) -> dict:
         return {"batch": -1}
 
     def latestOffset(self) -> dict:
-        self.position = min(self.position + self.per_trigger, self._available())
-        self._store_progress(self.position)
+        """Up to ``batchesPerTrigger`` further folders; only those are looked up."""
+        from pyarrow import fs as pafs
+
+        fs, root = _filesystem(self.path)
+        following = [f"{root}/batch_id={self.position + i}" for i in range(1, self.per_trigger + 1)]
+        for info in fs.get_file_info(following):
+            if info.type != pafs.FileType.Directory:
+                break
+            self.position += 1
         return {"batch": self.position}
 
     def partitions(self, start: dict, end: dict):
@@ -141,8 +130,7 @@ class BatchFolderStreamReader(DataSourceStreamReader):
         file_cols = [n for n in names if n != "batch_id"]
         for batch_id, path in partition.files:
             fs, p = _filesystem(path)
-            table = pq.read_table(p, columns=file_cols, filesystem=fs)
-            for batch in table.to_batches():
+            for batch in pq.ParquetFile(p, filesystem=fs).iter_batches(columns=file_cols):
                 arrays = []
                 for n in names:
                     if n == "batch_id":
@@ -155,22 +143,14 @@ class BatchFolderStreamReader(DataSourceStreamReader):
                     arrays.append(col)
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    def _store_progress(self, position: int) -> None:
-        if not self.progress_path:
-            return
-        fs, p = _filesystem(self.progress_path)
-        fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
-        with fs.open_output_stream(p) as f:
-            f.write(json.dumps({"batch": int(position)}).encode())
-
     def commit(self, end: dict) -> None:
         pass
 
 
 class BatchFolderSource(DataSource):
     """Stream source ``batch_folders``: options ``path``, ``batchesPerTrigger``
-    (default 1), ``maxPartitionBytes`` (default 128 MiB) and ``progressPath``; the schema must be given and may include
-    ``batch_id``."""
+    (default 1), ``maxPartitionBytes`` (default 128 MiB) and ``checkpoint``, the query's checkpoint
+    folder; the schema must be given and may include ``batch_id``."""
 
     @classmethod
     def name(cls) -> str:
@@ -192,10 +172,11 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(BatchFolderSource)
 
 
-def stream_batch_folders(spark: SparkSession, path: str, schema, progress_path: str,
+def stream_batch_folders(spark: SparkSession, path: str, schema, checkpoint: str,
                          batches_per_trigger: int = 1) -> DataFrame:
-    """Stream the folders written by :func:`write_batch_folders`, in order."""
+    """Stream the folders written by :func:`write_batch_folders`, in order; ``checkpoint`` is
+    the folder that the query is started with."""
     register(spark)
     return (spark.readStream.format(FORMAT).schema(schema).option("path", path)
-            .option("batchesPerTrigger", str(batches_per_trigger)).option("progressPath", progress_path)
+            .option("batchesPerTrigger", str(batches_per_trigger)).option("checkpoint", checkpoint)
             .load())

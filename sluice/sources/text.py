@@ -17,12 +17,12 @@ def write_text(lines: DataFrame, path: str) -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str,
-                   columns: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+                   columns: list[tuple[str, str]], required: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Headerless, unquoted records split on ``sep`` into typed columns.
 
     Every field is kept (also trailing empty ones); empty text becomes NULL.
     Returns ``(rows, rejected)`` where a rejected line has the wrong number of
-    fields or a value that does not convert to its column type.
+    fields, a value that does not convert to its column type or an empty ``required`` field.
     """
     lines = read_lines(spark, path)
     fields = F.split(F.col("value"), "\\Q" + sep + "\\E", -1)
@@ -33,6 +33,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str,
         text = F.when(F.length(raw) > 0, raw)
         value = text if dtype == "string" else text.try_cast(dtype)
         bad = bad | (text.isNotNull() & value.isNull())
+        if name in required:
+            bad = bad | text.isNull()
         typed.append(value.alias(name))
     parsed = lines.select(F.col("value").alias("line"), bad.alias("_bad"), *typed)
     rows = parsed.where(~F.col("_bad")).select(*[name for name, _ in columns])

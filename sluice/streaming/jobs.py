@@ -12,8 +12,6 @@ processing-time trigger of that length would have put them in.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +23,13 @@ SCORE_COLUMNS = ["arrival_ts", "name", "course", "score", "year"]
 
 # -- sources ----------------------------------------------------------------------
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet table ``name`` stored as ``<folder>/<name>.parquet``
-    (new files matching the name are picked up as they appear)."""
-    schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the Parquet table ``<folder>/<name>.parquet``, a single file or a folder of
+    files (new files are picked up as they appear)."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{path}*")
 
 
 def text_dir_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -77,11 +75,15 @@ def run_append(stream: DataFrame, out_path: str, checkpoint: str, trigger: dict
 
 def run_complete(stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
                  order_by: list | None = None):
-    """Keep the whole result table up to date: after each batch the complete
-    result replaces ``out_path/batch_id=<id>``; the latest batch folder is current."""
+    """Keep the whole result table up to date for :func:`latest_complete`.
+
+    Batches write to two folders in turn, so the previous result stays readable
+    while the next one replaces the one before it.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
         out = df.orderBy(*order_by) if order_by else df
-        out.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        (out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{out_path}/turn={batch_id % 2}"))
     return _start(stream.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
 
 
@@ -96,7 +98,7 @@ def latest_complete(spark: SparkSession, out_path: str) -> DataFrame:
     """The most recent complete result written by :func:`run_complete`."""
     all_batches = spark.read.parquet(out_path)
     last = all_batches.agg(F.max("batch_id")).scalar()
-    return all_batches.where(F.col("batch_id") == last).drop("batch_id")
+    return all_batches.where(F.col("batch_id") == last).drop("batch_id", "turn")
 
 
 def latest_per_key(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
@@ -156,15 +158,15 @@ def windowed_word_count(lines: DataFrame, size: str = "10 seconds", slide: str =
     return words.sliding_word_count(lines, "arrival_ts", size, slide)
 
 
-def closing_window_word_count(lines: DataFrame, size: str = "20 seconds", slide: str = "10 seconds",
-                              delay: str = "0 seconds") -> DataFrame:
+def closing_window_word_count(lines: DataFrame, delay: str, size: str = "20 seconds",
+                              slide: str = "10 seconds") -> DataFrame:
     """Counts per sliding window, each emitted once after the watermark passes
-    its end (append mode); state of closed windows is dropped."""
+    its end (append mode); state of closed windows is dropped.  ``delay`` is how far
+    a line may lag behind the latest one; later lines no longer count."""
     return words.sliding_word_count(lines.withWatermark("arrival_ts", delay), "arrival_ts", size, slide)
 
 
-def distinct_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Topic records with repeated reads of a position removed; state is kept
-    for ``delay`` of receive time."""
-    return (records.withWatermark("kafka_ts", delay)
-            .dropDuplicatesWithinWatermark(fraud.RECORD_KEY))
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Topic records with repeated reads of a position removed, however far apart
+    they are; every position seen is kept as state."""
+    return records.dropDuplicates(fraud.RECORD_KEY)

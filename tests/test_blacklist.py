@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from sluice.operators import fraud
 from sluice.sources.tables import load_table
-from sluice.streaming.blacklist import blacklist_replay
+from sluice.streaming.blacklist import blacklist_replay, start_blacklist_stream
+from sluice.streaming.click_store import ClickStateStore
+from sluice.streaming.jobs import table_stream
 from tests.conftest import data_root
 
 
@@ -104,3 +106,91 @@ def test_repeated_reads_count_once(spark):
     out = blacklist_replay(log, spark.createDataFrame([], "user_id string"),
                            spark.createDataFrame([], "dt string, user_id string, ad_id string, count bigint"), 100)
     assert out["totals"].select(F.sum("count")).first()[0] == 1
+
+
+TOPIC = "kafka_topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
+START = 1740787200  # 2025-03-01 00:00:00 UTC
+
+
+def click(offset, second, user="u1", partition=0, event_ms=None):
+    """A made-up record received ``second`` seconds after midnight."""
+    event_ms = (START + second) * 1000 if event_ms is None else event_ms
+    return ("t", partition, offset, datetime.fromtimestamp(START + second, tz=timezone.utc), f"{event_ms} North CityA {user} ad1")
+
+
+class StreamTrial:
+    """The blacklist stream over files that a test adds one by one, each read by its own trigger."""
+
+    def __init__(self, spark, folder, threshold=3, in_order=False):
+        self.spark, self.folder, self.threshold, self.in_order = spark, folder, threshold, in_order
+        self.store = ClickStateStore(spark, f"jdbc:derby:{folder}/db;create=true",
+                                     {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+        self.store.create_tables()
+
+    def run(self, *records, checkpoint="ck"):
+        if records:
+            self.spark.createDataFrame(list(records), TOPIC).coalesce(1).write.mode("append").parquet(f"{self.folder}/ad_log.parquet")
+        query = start_blacklist_stream(table_stream(self.spark, self.folder, "ad_log", 1), self.store,
+                                       f"{self.folder}/{checkpoint}", f"{self.folder}/quarantine",
+                                       threshold=self.threshold, available_now=True, in_order=self.in_order)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    def totals(self):
+        return {r.user_id: r["n"] for r in self.store.read_totals().groupBy("user_id").agg(F.sum("count").alias("n")).collect()}
+
+
+def test_interval_shared_by_two_triggers(spark, scratch_dir):
+    """The ban follows from the first trigger's clicks; the rest of its interval still counts."""
+    trial = StreamTrial(spark, scratch_dir, threshold=2)
+    trial.run(click(0, 0), click(1, 1))
+    trial.run(click(2, 2), click(3, 3), click(4, 5))
+    assert trial.totals() == {"u1": 4}
+    assert sorted(r.admitted for r in trial.store.read_report().collect()) == [0, 4]
+    assert [r.user_id for r in trial.store.read_blacklist().collect()] == ["u1"]
+
+
+def test_crash_between_the_two_commits(spark, scratch_dir):
+    """The store has the batch, Spark's log does not: it is repeated once and changes nothing."""
+    trial = StreamTrial(spark, scratch_dir, threshold=100)
+    trial.run(click(0, 0), click(1, 1))
+    os.remove(f"{scratch_dir}/ck/commits/0")
+    os.remove(f"{scratch_dir}/ck/commits/.0.crc")
+    trial.run(click(2, 9), click(1, 1))
+    assert trial.totals() == {"u1": 3}
+
+
+def test_new_checkpoint_on_the_same_store(spark, scratch_dir):
+    """With the last offsets in the store, a new checkpoint adds new clicks only."""
+    trial = StreamTrial(spark, scratch_dir, threshold=100, in_order=True)
+    trial.run(click(0, 0), click(1, 1))
+    trial.run(click(2, 9), checkpoint="other")
+    assert trial.totals() == {"u1": 3}
+
+
+@pytest.mark.parametrize("in_order", [False, True])
+def test_lagging_partition_loses_nothing(spark, scratch_dir, in_order):
+    trial = StreamTrial(spark, scratch_dir, threshold=100, in_order=in_order)
+    trial.run(click(0, 90_000), click(1, 90_001))
+    trial.run(click(0, 10, partition=1), click(1, 11, partition=1), click(1, 90_001))
+    assert sum(trial.totals().values()) == 4
+
+
+def test_long_ids_exact_ids_and_impossible_times(spark, scratch_dir):
+    trial = StreamTrial(spark, scratch_dir, threshold=1)
+    trial.store.load_blacklist(spark.createDataFrame([("u5 ",)], "user_id string"))
+    long = "x" * 40_000
+    trial.run(click(0, 0, long), click(1, 0, "u5"), click(2, 0, "U5"), click(3, 0, event_ms=START * 10**9),
+              click(4, 0, event_ms=START * 10**6))
+    assert trial.totals() == {long: 1, "u5": 1, "U5": 1}
+    assert {r.user_id for r in trial.store.read_blacklist().collect()} == {"u5 ", long, "u5", "U5"}
+    reasons = [r.reject_reason for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()]
+    assert reasons == ["event time is out of range"] * 2
+
+
+def test_store_statements_for_mysql(spark):
+    store = ClickStateStore(spark, "jdbc:mysql://db/ads")
+    tables = store.table_definitions()
+    assert "LONGTEXT" in tables["totals"] and "DATETIME(6)" in tables["batch_report"]
+    statements = store.merge_sql("totals", ["row_key", "clicks"], "row_key", "clicks")
+    assert not any(word in " ".join([*statements, *tables.values()]) for word in ("MERGE", '"', "CLOB"))

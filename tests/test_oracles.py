@@ -44,7 +44,6 @@ CASES = [
     (words.word_count, words.WORD_COUNT_DUCKDB_SQL),
     (words.word_count_to_text, words.WORD_COUNT_TO_TEXT_DUCKDB_SQL),
     (words.explode_tokens, words.EXPLODE_TOKENS_DUCKDB_SQL),
-    (words.sliding_word_count, words.SLIDING_WORD_COUNT_DUCKDB_SQL),
     (streams.parse_scores, streams.PARSE_SCORES_DUCKDB_SQL),
 ]
 

@@ -45,3 +45,12 @@ def test_grade_json(spark):
     assert good == [(" a", 86, " math", " 2020"), ("b", 70, "art", None), ("c", None, None, None),
                     ("d", None, None, None), ("e", None, None, None)]
     assert sum(r.reject_reason is not None for r in out) == 3
+
+
+def test_grade_line_is_exactly_one_json_object(spark):
+    """Made-up grade lines: text after the object, a second object and a repeated name are invalid."""
+    lines = ['{"name":"a","grade":85}', '{"grade":85.0}', '{"grade":"7"}', '{"grade":"7 "}', '{"grade":1} junk', '{"a":1}{"a":2}',
+             '{"a":1},"end"', '{"a":1},{"a":2}', '[1]', '{"grade":1,"grade":2}', '', None]
+    parsed = parse_grade_json(spark.createDataFrame(list(enumerate(lines)), "n int, line string")).orderBy("n").collect()
+    assert [r.n for r in parsed if r.reject_reason is None] == [0, 1, 2, 3]
+    assert [r.grade for r in parsed[:4]] == [85, None, 7, None]

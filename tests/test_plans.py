@@ -14,7 +14,7 @@ BATCH_JOBS = [
     clicks.top_products_by_area, clicks.area_product_clicks, clicks.rank_area_products, clicks.area_city_share,
     clicks.city_remark_sql_function, clicks.partition_contents, fraud.daily_user_ad_counts, fraud.threshold_users,
     fraud.drop_blocked_clicks, records.describe_grades, records.pivot_avg_grades, records.top_students,
-    qa.top_terms, qa.tag_frequency, qa.avg_title_length, words.word_count, words.sliding_word_count,
+    qa.top_terms, qa.tag_frequency, qa.avg_title_length, words.word_count,
     words.approx_heavy_words,
 ]
 

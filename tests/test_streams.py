@@ -41,7 +41,7 @@ def test_blacklist_stream_in_many_batches_with_restart(spark, scratch_dir, thres
 
     def run(max_batches=None):
         src = replay.stream_batch_folders(spark, f"{scratch_dir}/days", TOPIC_SCHEMA + ", batch_id bigint",
-                                          f"{scratch_dir}/ck/progress.json", 2)
+                                          f"{scratch_dir}/ck", 2)
         q = blacklist.start_blacklist_stream(src.drop("batch_id"), store, f"{scratch_dir}/ck",
                                              f"{scratch_dir}/quarantine", threshold=threshold)
         if max_batches is None:
@@ -104,6 +104,7 @@ STREAM_CASES = [
     (streams.running_word_count, words.RUNNING_WORD_COUNT_DUCKDB_SQL),
     (streams.windowed_word_count, words.WINDOWED_WORD_COUNT_DUCKDB_SQL),
     (streams.restart_running_counts, words.WORD_COUNT_DUCKDB_SQL),
+    (streams.sliding_word_count, words.SLIDING_WORD_COUNT_DUCKDB_SQL),
     (streams.batch_score_sum, streams.BATCH_SCORE_SUM_DUCKDB_SQL),
     (streams.passing_scores, streams.PASSING_SCORES_DUCKDB_SQL),
     (streams.running_course_stats, streams.RUNNING_COURSE_STATS_DUCKDB_SQL),
@@ -145,7 +146,7 @@ def test_closing_windows_emit_once(spark, scratch_dir):
     replay.write_batch_folders(lines, "arrival_ts", 86400, f"{scratch_dir}/days")
     src = replay.stream_batch_folders(spark, f"{scratch_dir}/days",
                                       "arrival_ts timestamp, source string, line string, batch_id bigint",
-                                      f"{scratch_dir}/ck/p.json", 1)
+                                      f"{scratch_dir}/ck", 1)
     q = jobs.run_append(jobs.closing_window_word_count(src, delay="1 day"), f"{scratch_dir}/out",
                         f"{scratch_dir}/ck", trigger={"processingTime": "0 seconds"})
     q.processAllAvailable()
@@ -185,7 +186,7 @@ def test_course_stats_survive_restart(spark, scratch_dir):
     schema = "arrival_ts timestamp, line string, batch_id bigint"
 
     def run(limit=None):
-        src = replay.stream_batch_folders(spark, f"{scratch_dir}/days", schema, f"{scratch_dir}/ck/p.json", 3)
+        src = replay.stream_batch_folders(spark, f"{scratch_dir}/days", schema, f"{scratch_dir}/ck", 3)
         q = jobs.run_update(jobs.running_course_stats(src), f"{scratch_dir}/out", f"{scratch_dir}/ck",
                             trigger={"processingTime": "0 seconds"})
         if limit:
@@ -214,8 +215,8 @@ def test_records_once_across_restart_and_repeated_delivery(spark, scratch_dir):
 
     def run(limit=None):
         src = replay.stream_batch_folders(spark, f"{scratch_dir}/days", TOPIC_SCHEMA + ", batch_id bigint",
-                                          f"{scratch_dir}/ck/p.json", 2)
-        q = jobs.run_append(jobs.distinct_records(src.drop("batch_id"), delay="3 days"), f"{scratch_dir}/out",
+                                          f"{scratch_dir}/ck", 2)
+        q = jobs.run_append(jobs.distinct_records(src.drop("batch_id")), f"{scratch_dir}/out",
                             f"{scratch_dir}/ck", trigger={"processingTime": "0 seconds"})
         if limit:
             while len([p for p in q.recentProgress if p["numInputRows"] > 0]) < limit:
@@ -231,3 +232,17 @@ def test_records_once_across_restart_and_repeated_delivery(spark, scratch_dir):
     keys = ["kafka_topic", "kafka_partition", "kafka_offset"]
     assert out.count() == log.select(*keys).distinct().count()
     assert out.groupBy(*keys).count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("job,table", [(streams.batch_word_count, "text_lines"), (streams.batch_score_sum, "score_feed"),
+                                       (streams.running_word_count, "text_lines"), (streams.passing_scores, "score_feed")],
+                         ids=lambda value: getattr(value, "__name__", value))
+def test_table_of_many_files_read_one_by_one(spark, scratch_dir, monkeypatch, job, table):
+    """Rows dealt at random over files, so triggers share intervals."""
+    folder = os.path.join(data_root(), "odd")
+    load_table(spark, folder, table).repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    whole = job(spark, folder)
+    one_by_one = jobs.table_stream
+    monkeypatch.setattr(jobs, "table_stream", lambda *args: one_by_one(*args, max_files=1))
+    parts = job(spark, scratch_dir)
+    assert parts.exceptAll(whole).count() == 0 and whole.exceptAll(parts).count() == 0

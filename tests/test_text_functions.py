@@ -60,3 +60,10 @@ def test_int_percent_truncates(spark):
     row = spark.range(1).select(int_percent(F.lit(2), F.lit(3)).alias("a"),
                                 int_percent(F.lit(1), F.lit(3)).alias("b")).first()
     assert (row.a, row.b) == (66, 33)
+
+
+def test_long_inner_runs_of_separators_split_in_one_pass(spark):
+    """A pattern that looks for trailing separators at every one of 200,000 spaces would take minutes."""
+    line = "a" + " " * 200_000 + "b  "
+    fields = spark.createDataFrame([(line,)], "line string").select(F.size(split_fields("line", " "))).first()[0]
+    assert fields == 200_001
