@@ -45,3 +45,13 @@ def test_top_n_trims_before_shuffle(spark, capsys):
 def test_aggregates_combine_map_side(spark, capsys):
     text = plan_text(words.word_count(spark, os.path.join(data_root(), "sf0.001")), capsys)
     assert "partial_count" in text
+
+
+def test_repeated_reads_are_dropped_without_a_sort(spark):
+    """Copies are whole rows, so a hash aggregate drops them and a time filter reaches the scan."""
+    folder = os.path.join(data_root(), "sf0.001")
+    for job in (fraud.daily_user_ad_counts, fraud.lookup_touched_totals, qa.top_terms, qa.tag_frequency):
+        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "SortAggregate" not in plan
+    plan = fraud.lookup_touched_totals(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(kafka_ts" in plan
