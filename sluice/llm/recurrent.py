@@ -198,6 +198,7 @@ def learn(model: dict[str, np.ndarray], streams: Iterator[np.ndarray], rate: flo
     """Improve ``model`` in place on streams of symbols and return the number of steps.
 
     Streams are cut into stretches of a few windows; the state goes on from window to window, the error does not.
+    What is left at the end is a shorter stretch.
     """
     length, steps, stretches = WINDOW * windows, 0, []
     mean, square = [{name: np.zeros_like(part) for name, part in model.items()} for _ in range(2)]
@@ -205,8 +206,9 @@ def learn(model: dict[str, np.ndarray], streams: Iterator[np.ndarray], rate: flo
     def train(batch: list[np.ndarray]) -> int:
         n = steps
         data, state = np.stack(batch, axis=1), np.zeros((len(batch), HIDDEN), np.float32)
-        for at in range(0, length, WINDOW):
-            grads, state, _ = _gradients(model, data[at:at + WINDOW], data[at + 1:at + WINDOW + 1], state)
+        for at in range(0, len(data) - 1, WINDOW):
+            targets = data[at + 1:at + WINDOW + 1]
+            grads, state, _ = _gradients(model, data[at:at + len(targets)], targets, state)
             n += 1
             for name, grad in grads.items():
                 mean[name] += 0.1 * (grad - mean[name])
@@ -223,7 +225,10 @@ def learn(model: dict[str, np.ndarray], streams: Iterator[np.ndarray], rate: flo
             if len(stretches) == texts:
                 steps = train(stretches)
                 stretches = []
-    return train(stretches) if stretches else steps
+    for rest in (stretches, [pending] if len(pending) > 1 else []):
+        if rest:
+            steps = train(rest)
+    return steps
 
 
 def log_likelihood(model: dict[str, np.ndarray], streams: list[np.ndarray], together: int = 512) -> np.ndarray:
@@ -250,13 +255,13 @@ def log_likelihood(model: dict[str, np.ndarray], streams: list[np.ndarray], toge
     return out
 
 
-def train_model(texts: DataFrame, vocabulary: Vocabulary, key: str, share: int = 8, rounds: int = 2) -> dict[str, np.ndarray]:
-    """Train on one in ``share`` texts, chosen by a hash of ``key``, in ``rounds`` equal parts.
+def train_model(texts: DataFrame, vocabulary: Vocabulary, key: str, rounds: int = 2) -> dict[str, np.ndarray]:
+    """Train on all texts, dealt by a hash of ``key`` to ``rounds`` equal parts.
 
     In each round every task starts from the shared weights; their average, by steps taken, is shared next.
     """
     spark, model = texts.sparkSession, start_model(vocabulary)
-    words_shared, place = spark.sparkContext.broadcast(vocabulary), F.pmod(F.xxhash64(key, F.lit("train")), F.lit(share * rounds))
+    words_shared, place = spark.sparkContext.broadcast(vocabulary), F.pmod(F.xxhash64(key, F.lit("train")), F.lit(rounds))
     ship_library(spark)
     for part in range(rounds):
         weights = spark.sparkContext.broadcast(model)

@@ -164,6 +164,14 @@ def test_recurrent_gradients():
         assert (losses[0] - losses[1]) / 2e-2 == pytest.approx(grads[name][place], rel=0.05, abs=1e-4), name
 
 
+def test_every_text_trains_the_model(spark):
+    texts = spark.createDataFrame([(i, f"own{i} " * 20) for i in range(40)], "key long, text string").repartition(3)
+    vocabulary, _ = recurrent.build_vocabulary(recurrent.count_words(texts))
+    before, after = recurrent.start_model(vocabulary)["embedding"], recurrent.train_model(texts, vocabulary, "key")["embedding"]
+    changed = np.abs(after - before).max(axis=1) > 1e-5
+    assert all(changed[vocabulary.known[f"own{i}".encode()]] for i in range(40))
+
+
 def test_likelihood_of_whole_texts(spark):
     rng = np.random.default_rng(6)
     tongues = [[f"{t}{i}" for i in range(30)] for t in "ab"]  # the words of a text all start alike
