@@ -146,6 +146,15 @@ def test_quality_of_odd_texts(spark):
     assert {row.doc_id for row in quality.judge(docs, docs.limit(0)).collect() if row.keep} == {None, *range(9)}
 
 
+def test_toxic_texts_are_not_trusted(spark, scratch_dir):
+    # Made-up texts; the toxic ones are labelled well written.
+    rows = [(i, "you worthless clown, pathetic scum! " * 5 if i % 5 == 0 else "the rain on the other side of the hill. " * 5, "en", "s", 1) for i in range(100)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(100)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    assert {row.doc_id for row in quality.document_quality(spark, scratch_dir).collect() if row.keep} == {i for i in range(100) if i % 5}
+
+
 def test_recurrent_gradients():
     """The way back through a window agrees with small changes of the weights."""
     vocabulary = recurrent.Vocabulary({b"\n": 0}, np.array([0]), np.array([9]), np.full(recurrent.GROUPS, 5.0), 99, 9)
