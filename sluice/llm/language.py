@@ -59,8 +59,12 @@ def _windows(text: bytes) -> bytes:
 
 
 def train(samples: list[tuple[bytes, str]], epochs: int = 8, batch: int = 64, rate: float = 0.01,
-          seed: int = 7) -> ByteNetwork:
-    """Fit the network on labelled windows with Adam; languages weigh alike, however frequent."""
+          seed: int = 7, min_steps: int = 300) -> ByteNetwork:
+    """Fit the network on labelled windows with Adam; languages weigh alike, however frequent.
+
+    Few samples are gone through more often, until ``min_steps`` steps have been made.
+    """
+    epochs = max(epochs, -(-min_steps * batch // max(len(samples), batch)))
     rng = np.random.default_rng(seed)
     languages = sorted({language for _, language in samples})
     labels = np.array([languages.index(language) for _, language in samples])
