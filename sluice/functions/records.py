@@ -44,6 +44,11 @@ def epoch_ms_day(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int")).cast("string")
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The date of a timestamp in UTC, independent of the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 # Epoch milliseconds of the years 1 to 9999, the range of Spark's timestamps and of ten-character days.
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 

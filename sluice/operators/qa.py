@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import han_runs, utf16_length, word_terms
@@ -57,3 +57,21 @@ def top_topics(answers: DataFrame, k: int = 10) -> DataFrame:
     return (answers.where(F.col("topic").isNotNull()).groupBy("topic")
             .agg(F.count(F.lit(1)).alias("count"))
             .orderBy(F.col("count").desc(), F.col("topic").asc()).limit(k))
+
+
+def topic_keywords(answers: DataFrame, k: int = 10, tokenizer=word_terms) -> DataFrame:
+    """The ``k`` terms that most set each topic's answers apart: ``topic, term, occurrences, score, rank``.
+
+    A term scores its occurrences in the topic times the logarithm of how few topics use it; a term found in
+    every topic says nothing and is left out. Terms are counted per topic before they are compared across topics.
+    """
+    answers = answers.where(F.col("topic").isNotNull())
+    terms = answers.select("topic", F.explode(tokenizer(F.col("content"))).alias("term")).where(F.length("term") > 1)
+    counts = terms.groupBy("topic", "term").agg(F.count(F.lit(1)).alias("occurrences"))
+    topics = answers.agg(F.count_distinct("topic")).scalar()
+    rarity = counts.withColumn("_holding", F.count(F.lit(1)).over(Window.partitionBy("term"))).withColumn("_topics", topics)
+    score = F.round(F.col("occurrences") * F.log(F.col("_topics") / F.col("_holding")), 6)
+    best = Window.partitionBy("topic").orderBy(F.col("score").desc(), "term")
+    return (rarity.where(F.col("_holding") < F.col("_topics")).withColumn("score", score)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("topic", "term", "occurrences", "score", "rank"))

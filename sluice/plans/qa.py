@@ -44,6 +44,20 @@ SELECT topic, CAST(count(*) AS BIGINT) AS count FROM a WHERE topic IS NOT NULL
 GROUP BY topic ORDER BY count DESC, topic LIMIT 10
 """
 
+TOPIC_KEYWORDS_DUCKDB_SQL = "WITH " + ANSWERS_DUCKDB_CTE + """,
+latin AS (SELECT topic, unnest(regexp_extract_all(regexp_replace(content, '[\\x{4E00}-\\x{9FA5}]', ' ', 'g'),
+                                                 '[\\p{L}\\p{Nd}]+')) AS term FROM a),
+runs AS (SELECT topic, unnest(regexp_extract_all(content, '[\\x{4E00}-\\x{9FA5}]+')) AS r FROM a),
+pairs AS (SELECT topic, substr(r, i, 2) AS term FROM runs, range(1, length(r)) AS g(i)),
+terms AS (SELECT topic, term FROM latin UNION ALL SELECT topic, term FROM pairs),
+c AS (SELECT topic, term, count(*) AS n, count(*) OVER (PARTITION BY term) AS holding FROM terms
+      WHERE topic IS NOT NULL AND length(term) > 1 GROUP BY topic, term),
+s AS (SELECT topic, term, n, holding, (SELECT count(DISTINCT topic) FROM a) AS topics FROM c),
+r AS (SELECT topic, term, n, round(n * ln(topics / holding), 6) AS score FROM s WHERE holding < topics),
+k AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY score DESC, term) AS rank FROM r)
+SELECT topic, term, CAST(n AS BIGINT) AS occurrences, score, CAST(rank AS INTEGER) AS rank FROM k WHERE rank <= 10
+"""
+
 
 def _answers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return qa.distinct_answers(load_table(spark, data_dir, "qa_answers"), *columns)
@@ -93,3 +107,7 @@ def qa_corpus_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def topic_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return qa.topic_keywords(_answers(spark, data_dir, "topic", "content"), k)

@@ -10,7 +10,7 @@ from sluice.functions.records import set_aside
 from sluice.operators import grades as g
 from sluice.operators import students as st
 from sluice.session import run_dir
-from sluice.sources.cells import scan_cells
+from sluice.sources.cells import latest_profiles, scan_cells
 from sluice.sources.json import read_json_inferred
 from sluice.sources.tables import load_table
 
@@ -174,3 +174,7 @@ def top_students(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 def wide_cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_cells(load_table(spark, data_dir, "wide_cells"))
+
+
+def latest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_profiles(load_table(spark, data_dir, "wide_cells"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -38,6 +39,8 @@ def _norm_value(v):
             return v
     if isinstance(v, bytearray):
         return bytes(v)
+    if type(v) is datetime.date:  # DuckDB's frames hold dates as timestamps
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 

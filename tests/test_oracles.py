@@ -3,7 +3,7 @@ small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from sluice.plans import clicks, fraud, qa, records, streams, words
+from sluice.plans import clicks, fraud, qa, records, streams, visits, words
 from tests.compare import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -44,6 +44,13 @@ CASES = [
     (words.word_count, words.WORD_COUNT_DUCKDB_SQL),
     (words.word_count_to_text, words.WORD_COUNT_TO_TEXT_DUCKDB_SQL),
     (words.explode_tokens, words.EXPLODE_TOKENS_DUCKDB_SQL),
+    (qa.topic_keywords, qa.TOPIC_KEYWORDS_DUCKDB_SQL),
+    (visits.page_jump_conversion, visits.PAGE_JUMP_CONVERSION_DUCKDB_SQL),
+    (visits.keyword_orders, visits.KEYWORD_ORDERS_DUCKDB_SQL),
+    (visits.category_funnel, visits.CATEGORY_FUNNEL_DUCKDB_SQL),
+    (visits.products_ordered_together, visits.PRODUCTS_ORDERED_TOGETHER_DUCKDB_SQL),
+    (visits.daily_hot_keywords, visits.DAILY_HOT_KEYWORDS_DUCKDB_SQL),
+    (visits.user_retention, visits.USER_RETENTION_DUCKDB_SQL),
     (streams.parse_scores, streams.PARSE_SCORES_DUCKDB_SQL),
 ]
 
