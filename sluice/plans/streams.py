@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from sluice.functions.records import set_aside
 from sluice.operators import fraud
+from sluice.plans.fraud import CLICKS_DUCKDB_CTE
 from sluice.plans.words import _lines
 from sluice.session import run_dir
 from sluice.sources import replay
 from sluice.sources.kafka import stream_suffix as suffix_records
 from sluice.sources.tables import load_table
-from sluice.streaming import jobs
+from sluice.streaming import ad_ranking, jobs
 
 log = logging.getLogger(__name__)
 
@@ -181,6 +182,14 @@ def parse_scores(spark: SparkSession, data_dir: str, quarantine_path: str | None
     return scores
 
 
+def daily_area_ads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ads ranked by clicks per event day and area, without the clicks of blacklisted users."""
+    base = run_dir(spark, "daily_area_ads")
+    _finish(ad_ranking.start_ad_ranking(jobs.table_stream(spark, data_dir, "ad_log"), load_table(spark, data_dir, "user_blacklist"),
+                                        f"{base}/ads", f"{base}/checkpoint"))
+    return ad_ranking.latest_ranking(spark, f"{base}/ads")
+
+
 def ad_log_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "ad_log_exactly_once")
     records = jobs.distinct_records(jobs.table_stream(spark, data_dir, "ad_log"))
@@ -226,3 +235,9 @@ SELECT arrival_ts, source, line,
        CAST(dense_rank() OVER (ORDER BY floor(epoch_us(arrival_ts) / 3600000000)) - 1 AS BIGINT) AS batch_id
 FROM text_lines
 """
+
+DAILY_AREA_ADS_DUCKDB_SQL = "WITH " + CLICKS_DUCKDB_CTE + """
+SELECT dt, area, ad_id, CAST(count(*) AS BIGINT) AS clicks,
+       CAST(rank() OVER (PARTITION BY dt, area ORDER BY count(*) DESC) AS INTEGER) AS rank
+FROM clicks WHERE user_id NOT IN (SELECT user_id FROM user_blacklist) GROUP BY dt, area, ad_id
+"""
