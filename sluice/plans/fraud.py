@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.records import set_aside
+from sluice.functions.records import parse_ad_value
 from sluice.operators import fraud
 from sluice.session import run_dir
 from sluice.sources.tables import load_table
 from sluice.streaming.blacklist import blacklist_replay
 
-log = logging.getLogger(__name__)
-
 
 def _utc_micros(text: str) -> int:
     moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
@@ -139,13 +136,17 @@ SELECT value || '--------hahahha' AS value FROM (
 """
 
 
-def parse_ad_log(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Typed clicks; records that do not parse are written to a quarantine
-    table with their position and reason."""
-    clicks, bad = fraud.parse_clicks(_records(spark, data_dir))
-    quarantine_path = quarantine_path or f"{run_dir(spark, 'ad_log_quarantine')}/quarantine"
-    log.info("%d ad records set aside in %s", set_aside(bad, quarantine_path), quarantine_path)
-    return clicks.select(*fraud.CLICK_COLUMNS)
+def parse_ad_log(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Typed clicks, stored in the new folder ``path``.
+
+    The log is de-duplicated and parsed once. Clicks go to ``path/valid=true``; records that do not parse are set aside in
+    ``path/valid=false`` with their position, text and reason.
+    """
+    path = path or f"{run_dir(spark, 'ad_log')}/records"
+    parsed = parse_ad_value(_records(spark, data_dir)).withColumn("valid", F.col("reject_reason").isNull())
+    (parsed.withColumn("value", F.when(~F.col("valid"), F.col("value")))
+     .select(*fraud.CLICK_COLUMNS, "kafka_ts", "value", "reject_reason", "valid").write.partitionBy("valid").parquet(path))
+    return spark.read.schema(parsed.select(*fraud.CLICK_COLUMNS, "valid").schema).parquet(path).where("valid").select(*fraud.CLICK_COLUMNS)
 
 
 def daily_user_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:

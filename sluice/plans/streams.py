@@ -127,19 +127,21 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.latest_complete(spark, f"{base}/out").orderBy("window_start", "word")
 
 
-def sliding_word_count(spark: SparkSession, data_dir: str, delay: str = "60 days", size: str = "20 seconds",
-                       slide: str = "10 seconds") -> DataFrame:
+def sliding_word_count(spark: SparkSession, data_dir: str, size: str = "20 seconds", slide: str = "10 seconds",
+                       max_files: int | None = None) -> DataFrame:
     """Words per sliding window, each window emitted once, after it has closed.
 
-    Lines of a stored table may come in any order, so ``delay`` must cover its time span.
-    When the table has been read, a line far beyond its end closes every window still open;
+    Lines of a stored table may come in any order, so windows stay open for as long as its lines are apart, however many
+    triggers (of ``max_files`` files) read them. When the table has been read, a line far beyond its end closes every window still open;
     that line's own windows never close.
     """
     base = run_dir(spark, "sliding_word_count")
     lines = _lines(spark, data_dir).select("arrival_ts", "line")
+    apart = lines.agg(F.max(F.unix_seconds("arrival_ts")) - F.min(F.unix_seconds("arrival_ts"))).first()[0]
+    delay = f"{(apart or 0) + 1} seconds"
     closing = f"{base}/closing"
     lines.limit(0).write.parquet(closing)
-    stream = (jobs.table_stream(spark, data_dir, "text_lines").select("arrival_ts", "line")
+    stream = (jobs.table_stream(spark, data_dir, "text_lines", max_files).select("arrival_ts", "line")
               .unionByName(spark.readStream.schema(lines.schema).parquet(closing)))
 
     def read_new_files() -> None:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluice.functions.records import json_document
+
 
 def read_json_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """JSON Lines bound to a fixed schema (no inference pass)."""
@@ -18,5 +20,5 @@ def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_dynamic(spark: SparkSession, path: str) -> DataFrame:
-    """Every line as a variant document; a malformed line gives NULL, never an error."""
-    return spark.read.text(path).select(F.try_parse_json("value").alias("doc"))
+    """Every line as a variant document; a line that is not exactly one JSON value gives NULL, never an error."""
+    return spark.read.text(path).select(json_document(F.col("value")).alias("doc"))

@@ -58,7 +58,7 @@ def process_click_batch(records: DataFrame, batch_id: int, store: ClickStateStor
             totals_delta=fraud.admitted_totals(admitted),
             bans=bans.select("user_id", fraud.batch_start("ban_batch", batch_seconds).alias("banned_at")),
             report=fraud.admitted_per_batch(records, admitted, batch_seconds),
-            positions=fraud.last_positions(records) if in_order else None)
+            positions=fraud.last_positions(records) if in_order else None, listed=listed)
         return True
     finally:
         for frame in reversed(cached):

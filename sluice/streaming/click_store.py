@@ -4,7 +4,8 @@ The blacklist stays a database table so that people can edit it while the
 stream runs.  Each micro-batch stages its changes with Spark's parallel JDBC
 writer and then applies them in **one transaction** together with its batch id,
 so a batch replayed after a failure is recognised and skipped: totals are
-never added twice and bans of a batch appear exactly once.
+never added twice and bans of a batch appear exactly once.  A writing task that is repeated
+after its commit leaves rows staged twice; the transaction takes each row once.
 
 Databases compare text in their own ways (trailing spaces, letter case) and limit
 the length of indexed text.  Rows are therefore matched by ``row_key``, a hash of
@@ -56,19 +57,18 @@ class ClickStateStore:
         text, time = TEXT_TYPES.get(product, "TEXT"), TIME_TYPES.get(product, "TIMESTAMP")
         bans = f"user_id {text} NOT NULL, added_at {time}, added_by {text}, batch_id BIGINT, banned_at {time}"
         merged = {
-            self.totals: f"{KEY}, dt VARCHAR(10) NOT NULL, user_id {text} NOT NULL, ad_id {text} NOT NULL, "
-                         "clicks BIGINT NOT NULL, PRIMARY KEY (row_key)",
-            self.report: f"batch_start {time} NOT NULL, admitted BIGINT NOT NULL, PRIMARY KEY (batch_start)",
-            self.positions: f"{KEY}, kafka_topic {text} NOT NULL, kafka_partition INTEGER NOT NULL, "
-                            "last_offset BIGINT NOT NULL, PRIMARY KEY (row_key)",
+            self.totals: f"{KEY}, dt VARCHAR(10) NOT NULL, user_id {text} NOT NULL, ad_id {text} NOT NULL, clicks BIGINT NOT NULL",
+            self.report: f"batch_start {time} NOT NULL, admitted BIGINT NOT NULL",
+            self.positions: f"{KEY}, kafka_topic {text} NOT NULL, kafka_partition INTEGER NOT NULL, last_offset BIGINT NOT NULL",
         }
+        staged = {self.staged(table): columns for table, columns in [*merged.items(), (self.blacklist, f"{bans}, {KEY}")]}
         return {
-            **merged,
-            **{self.staged(table): columns for table, columns in merged.items()},
+            **{table: f"{columns}, PRIMARY KEY ({self.key_of(table)})" for table, columns in merged.items()},
+            # Rows can be staged twice, so these tables number their rows and have no unique key.
+            **{table: f"{columns}, {jdbc.numbered_rows(self.url)}" for table, columns in staged.items()},
             # An entry made by hand needs no key.
             self.blacklist: f"{bans}, row_key CHAR(64), UNIQUE (row_key)",
-            self.staged(self.blacklist): f"{bans}, {KEY}, PRIMARY KEY (row_key)",
-            self.stage_keys: f"{KEY}, PRIMARY KEY (row_key)",
+            self.stage_keys: KEY,
             self.merge_log: "job VARCHAR(200) NOT NULL, batch_id BIGINT NOT NULL, PRIMARY KEY (job, batch_id)",
         }
 
@@ -76,11 +76,17 @@ class ClickStateStore:
     def staged(table: str) -> str:
         return f"{table}_stage"
 
+    def key_of(self, table: str) -> str:
+        return "batch_start" if table == self.report else "row_key"
+
     def create_tables(self) -> None:
         """Create any missing table."""
         tables = self.table_definitions()
         present = jdbc.existing_tables(self.spark, self.url, list(tables), self.properties)
         missing = [f"CREATE TABLE {t} ({columns})" for t, columns in tables.items() if t not in present]
+        missing += [f"CREATE INDEX {stage}_rows ON {stage} ({self.key_of(table)}, {jdbc.ROW_NUMBER})"
+                    for table in (self.totals, self.report, self.positions, self.blacklist)
+                    for stage in [self.staged(table)] if stage not in present]
         if missing:
             jdbc.execute(self.spark, self.url, missing, self.properties)
 
@@ -109,7 +115,7 @@ class ClickStateStore:
         """
         self._stage(keys.select(row_key("dt", "user_id", "ad_id").alias("row_key")).distinct(), self.stage_keys)
         touched = (f"(SELECT t.row_key, t.dt, t.user_id, t.ad_id, t.clicks FROM {self.totals} t "
-                   f"JOIN {self.stage_keys} k ON t.row_key = k.row_key) touched")
+                   f"JOIN (SELECT DISTINCT row_key FROM {self.stage_keys}) k ON t.row_key = k.row_key) touched")
         return self._read(touched).select("dt", "user_id", "ad_id", F.col("clicks").alias("count"))
 
     def read_blacklist(self) -> DataFrame:
@@ -154,25 +160,27 @@ class ClickStateStore:
     def merge_sql(self, table: str, columns: list[str], key: str, value: str, add: bool = True) -> list[str]:
         """Add the staged ``value`` to rows with the same ``key`` (or replace theirs), then insert the other rows."""
         stage = self.staged(table)
-        staged_value = f"(SELECT s.{value} FROM {stage} s WHERE s.{key} = {table}.{key})"
+        staged_value = f"(SELECT MAX(s.{value}) FROM {stage} s WHERE s.{key} = {table}.{key})"  # rows staged twice are equal
         return [f"UPDATE {table} SET {value} = {f'{value} + ' if add else ''}{staged_value} "
                 f"WHERE {key} IN (SELECT {key} FROM {stage})",
                 self.insert_absent_sql(table, columns, key)]
 
     def insert_absent_sql(self, table: str, columns: list[str], key: str) -> str:
+        """Insert the staged rows whose key the table lacks; only staged keys are looked up, each in an index."""
+        stage = self.staged(table)
         return (f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(f's.{c}' for c in columns)} "
-                f"FROM {self.staged(table)} s WHERE s.{key} NOT IN "
-                f"(SELECT t.{key} FROM {table} t WHERE t.{key} IS NOT NULL)")
+                f"FROM {stage} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{key}) "
+                f"AND {jdbc.first_copy(stage, 's', key)}")
 
     def commit_batch(self, job: str, batch_id: int, totals_delta: DataFrame | None = None,
                      bans: DataFrame | None = None, report: DataFrame | None = None,
-                     positions: DataFrame | None = None) -> bool:
+                     positions: DataFrame | None = None, listed: DataFrame | None = None) -> bool:
         """Apply one batch's changes exactly once; False when already applied.
 
         ``totals_delta``: ``dt, user_id, ad_id, count`` to add.  ``bans``:
         ``user_id, banned_at`` to insert when absent.  ``report``:
         ``batch_start, admitted`` to add.  ``positions``: ``kafka_topic,
-        kafka_partition, last_offset`` reached.
+        kafka_partition, last_offset`` reached.  ``listed``: the blacklist, if the caller has read it.
         """
         if self.committed(job, batch_id):
             return False
@@ -187,7 +195,8 @@ class ClickStateStore:
             statements += self.merge_sql(self.totals, columns, "row_key", "clicks")
         if bans is not None:
             # Entries made by hand have no key, so the users already listed are found by their exact text.
-            fresh = bans.join(self.read_blacklist().select("user_id"), "user_id", "left_anti")
+            listed = self.read_blacklist() if listed is None else listed
+            fresh = bans.join(listed.select("user_id"), "user_id", "left_anti")
             columns = stage(fresh.select(
                 "user_id", F.col("banned_at").alias("added_at"), F.lit(job).alias("added_by"),
                 F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "banned_at",

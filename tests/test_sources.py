@@ -31,6 +31,9 @@ def test_json_typed_and_dynamic(spark, scratch_dir):
     typed = read_json_typed(spark, path, "name string, grade long, subject string, year string")
     rows = {r.name: (r.grade, r.subject, r.year) for r in typed.where("name is not null").collect()}
     assert rows == {" ann": (90, " math", " 2020"), "bo": (55, "art", None)}
+    write_lines(f"{scratch_dir}/more/part.json", ['{"a": 1} junk', '{"a": 1} {"b": 2}', ' {"a": 1} ', "[1, 2]", ""])
+    more = read_json_dynamic(spark, f"{scratch_dir}/more").selectExpr("to_json(doc) AS doc").collect()
+    assert sorted(str(d.doc) for d in more) == ["None", "None", "None", "[1,2]", '{"a":1}']
     docs = read_json_dynamic(spark, path).collect()
     assert len(docs) == 3 and sum(d.doc is None for d in docs) == 1
 

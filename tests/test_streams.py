@@ -117,6 +117,13 @@ def test_stream_job_matches_reference(spark, job, sql):
     assert_same_rows(job(spark, folder), duckdb_frame(sql, folder))
 
 
+def test_closing_windows_lose_no_line_over_many_triggers(spark, sf0001, scratch_dir):
+    lines = spark.read.parquet(f"{sf0001}/text_lines.parquet").orderBy(F.desc("arrival_ts"))  # the latest lines come first
+    lines.repartitionByRange(3, F.desc("arrival_ts")).write.parquet(f"{scratch_dir}/text_lines.parquet")
+    assert_same_rows(streams.sliding_word_count(spark, scratch_dir, max_files=1),
+                     duckdb_frame(words.SLIDING_WORD_COUNT_DUCKDB_SQL, sf0001))
+
+
 def test_records_once_and_suffix(spark):
     from sluice.plans import fraud as fraud_plans
 
