@@ -127,7 +127,8 @@ def is_contaminated(hits: str = "hits") -> Column:
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows that are not contaminated, with all their columns."""
-    return find_contamination(documents, benchmark, text).where(~is_contaminated()).drop("hits")
+    own = documents.select(F.struct(*documents.columns).alias("_own"), F.col(text).alias("text"))  # no name can clash
+    return find_contamination(own, benchmark, "text").where(~is_contaminated()).select("_own.*")
 
 
 def cut_benchmark_words(text: Column, hits: str = "hits") -> Column:

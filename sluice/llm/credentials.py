@@ -2,8 +2,9 @@
 
 Patterns propose candidates in every text. Each candidate's hash is then counted
 over the whole corpus by distinct repositories and owners: a value that many owners
-share is an example from a manual, one that a single owner uses looks live.
-Opaque strings that no pattern names count as secrets only if they look live.
+share is an example from a manual, one that a single owner uses looks live. Owners alone decide: one owner may
+copy a live credential to any number of repositories.
+Opaque strings that no pattern names count as secrets only if they look live. Web addresses and file paths never do.
 """
 
 from __future__ import annotations
@@ -41,6 +42,19 @@ def _entropy(value: str) -> float:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
 
 
+def _looks_random(value: str) -> bool:
+    """Whether letters and digits mix and change case as often as in a random string, unlike words joined by marks."""
+    kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "" for c in value]
+    changes = sum(bool(a and b and a != b) for a, b in zip(kinds, kinds[1:]))
+    return "0" in kinds and len(set(kinds) - {""}) > 1 and changes * 4 >= len(value) and _entropy(value) >= 3.5
+
+
+def _in_address(text: str, start: int) -> bool:
+    """Whether the string at ``start`` belongs to a web address or a file path."""
+    before = re.split(r"[\s\"'<>()=,;]", text[max(0, start - 300):start])[-1]
+    return text[start] == "/" or "/" in before or before.endswith((".", "~", "@", "\\"))
+
+
 def candidates(text: str) -> list[tuple[str, int, int, str]]:
     """Kind, start, end (code points, end exclusive) and hash of the value of each candidate, in order of
     start, then kind. Opaque strings mix letters and digits, look random and overlap no other candidate."""
@@ -50,7 +64,7 @@ def candidates(text: str) -> list[tuple[str, int, int, str]]:
     taken = [(start, end) for _, start, end, _ in found]
     for match in _OPAQUE.finditer(text):
         value = match[0]
-        if (any(map(str.isdigit, value)) and any(map(str.isalpha, value)) and _entropy(value) >= 3.5
+        if (_looks_random(value) and not _in_address(text, match.start())
                 and not any(start < match.end() and match.start() < end for start, end in taken)):
             found.append(("opaque", match.start(), match.end(), value))
     found.sort(key=lambda own: (own[1], KINDS.index(own[0])))
@@ -98,7 +112,7 @@ def _mask(batch: pa.Array, spans: pa.Array, examples: pa.Array) -> pa.Array:
     for text, own, known in zip(batch.to_pylist(), spans.to_pylist(), examples.to_pylist()):
         parts, last = [], 0
         for span in own:
-            if span["end"] <= last:
+            if span["end"] <= last or (span["kind"] == "opaque" and span["hash"] in known):
                 continue
             if span["start"] >= last:
                 parts += [text[last:span["start"]], "<example-secret>" if span["hash"] in known else "<secret>"]
@@ -109,12 +123,16 @@ def _mask(batch: pa.Array, spans: pa.Array, examples: pa.Array) -> pa.Array:
 
 def mask_secrets(documents: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """All rows and columns, with each secret in ``text`` replaced by ``<secret>``, or by ``<example-secret>`` where
-    many owners share it. Texts without secrets stay as they are and are not moved."""
+    many owners share it. Opaque strings that many owners share stay, and so do web addresses and file paths. Texts without
+    secrets stay as they are and are not moved."""
     suspicious = F.coalesce(F.col(text).rlike(_MAYBE), F.lit(False))
-    found = find_secrets(documents.where(suspicious), text, repository, owner, keep_text=True)
-    mask = F.arrow_udf(_mask, "string")
-    masked = found.withColumn(text, mask(F.col(text), F.col("candidates"), F.col("examples")))
-    return documents.where(~suspicious).unionByName(masked.select(documents.columns))
+    others = [name for name in documents.columns if name != text]
+    own = documents.where(suspicious).select(  # no name can clash
+        F.struct(*others).alias("_own"), F.col(text).alias("text"), F.col(repository).alias("repository"), F.col(owner).alias("owner"))
+    found = find_secrets(own, "text", "repository", "owner", keep_text=True)
+    masked = F.arrow_udf(_mask, "string")(F.col("text"), F.col("candidates"), F.col("examples"))
+    found = found.select("_own", masked.alias("text")).select("_own.*", F.col("text").alias(text))
+    return documents.where(~suspicious).unionByName(found)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

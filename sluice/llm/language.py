@@ -10,7 +10,7 @@ labelled texts; every window of every text is scored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,18 @@ _FOLD = bytes(32 if b < 33 or 48 <= b <= 57 else b + 32 if 65 <= b <= 90 else b
 
 @dataclass
 class ByteNetwork:
-    """``tables[w][k]`` holds, for each byte at place ``k`` of a filter of width ``w``, its weights."""
+    """``tables[w][k]`` holds, for each byte at place ``k`` of a filter of width ``w``, its weights.
+
+    The network can only choose among its languages. ``familiar`` marks the letter triples that they use, as bits, and
+    ``least_familiar`` is the share of such triples below which a text must be in another language.
+    """
 
     languages: list[str]
     tables: dict[int, np.ndarray]
     dense: np.ndarray
     bias: np.ndarray
+    familiar: np.ndarray | None = None
+    least_familiar: float = 0.0
 
     def pair_tables(self) -> dict[int, list[np.ndarray]]:
         """Weights of two neighbouring bytes summed, which halves the lookups when scoring."""
@@ -172,7 +178,38 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
     sample = map_batches(rows.where(place < share), cut, "window binary, language string").collect()
     windows = [(bytes(row.window), row.language) for row in sample]
     usable = sorted(own for own in windows if _has_letter(own[0].decode(errors="ignore").encode()))  # cuts may split a character
-    return train(usable) if usable else ByteNetwork([], {}, np.zeros((0, 0)), np.zeros(0))
+    return learn_triples(train(usable), [text for text, _ in usable]) if usable else ByteNetwork([], {}, np.zeros((0, 0)), np.zeros(0))
+
+
+def _triples(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each three neighbouring letters in the texts as a number, and the number of the text."""
+    folded = [text.translate(_FOLD) + b"  " for text in documents]
+    data = np.frombuffer(b"".join(folded), np.uint8)
+    letter = data > 64
+    at = np.flatnonzero(letter[:-2] & letter[1:-1] & letter[2:])
+    code = (data[at].astype(np.int64) << 16) | (data[at + 1].astype(np.int64) << 8) | data[at + 2]
+    return code, np.searchsorted(np.cumsum([len(text) for text in folded]), at, side="right")
+
+
+def familiarity(known: np.ndarray, documents: list[bytes]) -> np.ndarray:
+    """Share of each text's letter triples that are ``known``; 1 for a text without any."""
+    code, text = _triples(documents)
+    found = known[code >> 3] >> (7 - (code & 7)).astype(np.uint8) & 1
+    total = np.bincount(text, minlength=len(documents))
+    return np.where(total, np.bincount(text, found, len(documents)) / np.maximum(total, 1), 1.0)
+
+
+def learn_triples(network: ByteNetwork, windows: list[bytes]) -> ByteNetwork:
+    """``network`` with the letter triples of ``windows``.
+
+    Half of the windows show how familiar texts in a learned language are that were not learned from: 99 in 100 of them
+    set the mark, and two thirds of it are asked for.
+    """
+    known = np.zeros(1 << 24, bool)
+    known[_triples(windows[::2])[0]] = True
+    held_out = familiarity(np.packbits(known), windows[1::2] or windows)
+    known[_triples(windows[1::2])[0] if windows[1:] else []] = True
+    return replace(network, familiar=np.packbits(known), least_familiar=float(np.quantile(held_out, 0.01)) * 2 / 3)
 
 
 def language_of(network: ByteNetwork, spark: SparkSession, text: Column) -> Column:
@@ -195,12 +232,25 @@ def language_of(network: ByteNetwork, spark: SparkSession, text: Column) -> Colu
     return identify.asNondeterministic()(text)  # costly: never evaluate it twice for one row
 
 
-def keep_identified(documents: DataFrame, network: ByteNetwork, text: str = "text",
-                    min_score: float = 0.3) -> DataFrame:
-    """The rows whose text has letters and one language with at least ``min_score``, with all their columns."""
-    found = documents.withColumn("_language", language_of(network, documents.sparkSession, F.col(text)))
-    certain = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= min_score)
-    return found.where(certain).drop("_language")
+def is_familiar(network: ByteNetwork, spark: SparkSession, text: Column) -> Column:
+    """Whether enough letter triples of each whole text are those of the learned languages."""
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(network)
+
+    @F.arrow_udf("boolean")
+    def familiar(batch: pa.Array) -> pa.Array:
+        known, least = shared.value.familiar, shared.value.least_familiar
+        return pa.array([bool(share >= least) for own in portions(byte_texts(batch)) for share in
+                         (familiarity(known, own) if known is not None else np.ones(len(own)))], pa.bool_())
+
+    return familiar.asNondeterministic()(text)
+
+
+def keep_identified(documents: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
+    """The rows whose text has letters and is in a learned language, with all their columns."""
+    spark, own = documents.sparkSession, F.col(text)
+    found = documents.withColumns({"_language": language_of(network, spark, own), "_familiar": is_familiar(network, spark, own)})
+    return found.where((F.col("_language.lang_pred") != UNDETERMINED) & F.col("_familiar")).select(documents.columns)
 
 
 def held_out(key: str, folds: int, fold: int) -> Column:

@@ -105,9 +105,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE, length: str = "length") ->
     """Add ``sequence_id`` and ``offset`` to every piece, so that no sequence exceeds ``capacity``.
 
     Lengths must be between 1 and ``capacity``. Offsets leave no gap from 0; equal pieces are told
-    apart by their stored order only. The result has all columns of ``pieces``.
+    apart by their stored order only. The result has all columns of ``pieces``; those called like the two new ones are replaced.
     """
-    names = [field for field in pieces.columns]
+    names = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     sliced = pieces.select(F.struct(*names).alias("piece"), F.col(length).cast("long").alias("length"),
                            F.spark_partition_id().alias("slice"))
 
