@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.frames import byte_texts, map_batches, record_batch, ship_library, store
+from sluice.llm.frames import byte_texts, map_batches, put_back, record_batch, set_apart, ship_library, store
 from sluice.sources.tables import load_table
 
 WINDOW = 13
@@ -127,8 +127,8 @@ def is_contaminated(hits: str = "hits") -> Column:
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows that are not contaminated, with all their columns."""
-    own = documents.select(F.struct(*documents.columns).alias("_own"), F.col(text).alias("text"))  # no name can clash
-    return find_contamination(own, benchmark, "text").where(~is_contaminated()).select("_own.*")
+    kept = find_contamination(set_apart(documents, text), benchmark, "text").where(~is_contaminated())
+    return put_back(kept, documents.columns, text)
 
 
 def cut_benchmark_words(text: Column, hits: str = "hits") -> Column:

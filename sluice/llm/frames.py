@@ -72,6 +72,17 @@ def portions(documents: list[bytes], size: int = 1 << 20) -> Iterator[list[bytes
         yield group
 
 
+def set_apart(documents: DataFrame, text: str) -> DataFrame:
+    """The columns ``text`` and ``_own``, which holds all others, so that no name can clash with a new column."""
+    others = [name for name in documents.columns if name != text]
+    return documents.select(F.struct(*others or [F.lit(0)]).alias("_own"), F.col(text).alias("text"))
+
+
+def put_back(df: DataFrame, columns: list[str], text: str) -> DataFrame:
+    """The original ``columns`` of rows from :func:`set_apart`."""
+    return df.select(*[F.col("text").alias(name) if name == text else F.col("_own")[name].alias(name) for name in columns])
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it from there.
 

@@ -24,6 +24,7 @@ WIDTHS = (2, 3, 4)
 WINDOW = 256
 FILTERS = 16
 UNDETERMINED = "und"
+JUDGED = 60  # letter triples that a text needs before it can count as being in another language
 # Bytes are read in lower case, and digits and control characters as spaces.
 _FOLD = bytes(32 if b < 33 or 48 <= b <= 57 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -192,11 +193,15 @@ def _triples(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def familiarity(known: np.ndarray, documents: list[bytes]) -> np.ndarray:
-    """Share of each text's letter triples that are ``known``; 1 for a text without any."""
+    """Share of each text's letter triples that are ``known``; 1 for a text with too few to judge."""
     code, text = _triples(documents)
     found = known[code >> 3] >> (7 - (code & 7)).astype(np.uint8) & 1
     total = np.bincount(text, minlength=len(documents))
-    return np.where(total, np.bincount(text, found, len(documents)) / np.maximum(total, 1), 1.0)
+    return np.where(total >= JUDGED, np.bincount(text, found, len(documents)) / np.maximum(total, 1), 1.0)
+
+
+def is_familiar(network: ByteNetwork, documents: list[bytes]) -> list[bool]:
+    return (familiarity(network.familiar, documents) >= network.least_familiar).tolist()
 
 
 def learn_triples(network: ByteNetwork, windows: list[bytes]) -> ByteNetwork:
@@ -212,45 +217,33 @@ def learn_triples(network: ByteNetwork, windows: list[bytes]) -> ByteNetwork:
     return replace(network, familiar=np.packbits(known), least_familiar=float(np.quantile(held_out, 0.01)) * 2 / 3)
 
 
-def language_of(network: ByteNetwork, spark: SparkSession, text: Column) -> Column:
-    """A column with ``lang_pred`` and ``score`` of each whole text."""
+def language_of(network: ByteNetwork, spark: SparkSession, text: Column, judge: bool = False) -> Column:
+    """A column with ``lang_pred`` and ``score`` of each whole text, and with ``judge`` whether it is ``familiar``: enough of its
+    letter triples are those of the learned languages."""
     ship_library(spark)
     shared = spark.sparkContext.broadcast(network)
 
-    @F.arrow_udf("struct<lang_pred string, score double>")
+    @F.arrow_udf("struct<lang_pred string, score double, familiar boolean>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = shared.value.pair_tables() if shared.value.languages else None
         for batch in batches:
-            names, scores = [], [np.zeros(0)]
+            names, scores, familiar = [], [np.zeros(0)], []
             for own in portions(byte_texts(batch)):
                 found, certainty = predict(shared.value, own, tables)
                 names += found
                 scores.append(certainty)
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))],
-                                             ["lang_pred", "score"])
+                for part in portions(own, 1 << 18) if judge and tables else [own]:
+                    familiar += is_familiar(shared.value, part) if judge and tables else [None] * len(part)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores)),
+                                              pa.array(familiar, pa.bool_())], ["lang_pred", "score", "familiar"])
 
     return identify.asNondeterministic()(text)  # costly: never evaluate it twice for one row
 
 
-def is_familiar(network: ByteNetwork, spark: SparkSession, text: Column) -> Column:
-    """Whether enough letter triples of each whole text are those of the learned languages."""
-    ship_library(spark)
-    shared = spark.sparkContext.broadcast(network)
-
-    @F.arrow_udf("boolean")
-    def familiar(batch: pa.Array) -> pa.Array:
-        known, least = shared.value.familiar, shared.value.least_familiar
-        return pa.array([bool(share >= least) for own in portions(byte_texts(batch)) for share in
-                         (familiarity(known, own) if known is not None else np.ones(len(own)))], pa.bool_())
-
-    return familiar.asNondeterministic()(text)
-
-
 def keep_identified(documents: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
     """The rows whose text has letters and is in a learned language, with all their columns."""
-    spark, own = documents.sparkSession, F.col(text)
-    found = documents.withColumns({"_language": language_of(network, spark, own), "_familiar": is_familiar(network, spark, own)})
-    return found.where((F.col("_language.lang_pred") != UNDETERMINED) & F.col("_familiar")).select(documents.columns)
+    found = documents.withColumn("_language", language_of(network, documents.sparkSession, F.col(text), judge=True))
+    return found.where((F.col("_language.lang_pred") != UNDETERMINED) & F.col("_language.familiar")).select(documents.columns)
 
 
 def held_out(key: str, folds: int, fold: int) -> Column:

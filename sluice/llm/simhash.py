@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.frames import byte_texts, map_batches, record_batch, ship_library, store
+from sluice.llm.frames import byte_texts, map_batches, put_back, record_batch, set_apart, ship_library, store
 from sluice.sources.tables import load_table
 
 WORDS = 4
@@ -250,13 +250,13 @@ def near_duplicate_groups(rows: DataFrame, key: str, distance: int = DISTANCE) -
 def keep_one_of_each(documents: DataFrame, text: str = "text", key: str = "doc_id", words: int = WORDS,
                      distance: int = DISTANCE) -> DataFrame:
     """One row of every group of near duplicates, the one with the smallest ``key`` (nulls last), with all its columns."""
-    own = documents.select(F.struct(*documents.columns).alias("_own"), F.col(text).alias("text"))  # no name can clash
-    rows = store(add_fingerprints(own, "text", words).select("_own", "fingerprint", F.monotonically_increasing_id().alias("_row")), "simhash")
+    own = set_apart(documents, text)
+    rows = store(add_fingerprints(own, "text", words).withColumn("_row", F.monotonically_increasing_id()), "simhash")
     value = F.col("_own")[key]
     order = F.struct(value.isNull().alias("empty"), value.alias("key"), F.col("_row").alias("row"))
     groups = near_duplicate_groups(rows.select("fingerprint", order.alias("order")), "order", distance)
     kept = groups.where(F.col("order") == F.col("component_id")).select(F.col("order.row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select("_own.*")
+    return put_back(rows.join(kept, "_row", "left_semi"), documents.columns, text)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
