@@ -1,6 +1,6 @@
 """Tokenizing whole texts with public tokenizer files.
 
-A tokenizer treats what white space separates independently, so each distinct
+A tokenizer treats words, numbers and marks independently, so each distinct
 piece of a text is encoded once and remembered by the worker while it stays in use;
 ids are kept as bytes, which makes a text's ids one join of remembered pieces.
 """
@@ -11,14 +11,22 @@ import os
 import re
 import struct
 
-from tokenizers import Tokenizer
+import numpy as np
+from tokenizers import Tokenizer, pre_tokenizers
 
 END = b"\0\0\0\0"  # id 0, which closes every document
 # The characters that Unicode calls white space.
 _SPACE = "\t-\r \x85\xa0  -     　"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = "!-&(-/:-@[-`{-~"  # of ASCII, without the apostrophe, which may belong to the letters after it
+_OTHER = f"[^{_LETTERS}0-9!-/:-@[-`{{-~{_SPACE}]"
+# Runs of plain letters, digits or marks are tokenized apart from what surrounds them; a run that meets any other character
+# is left together with all that follows it up to white space.
+_RUN = f"(?:[{_LETTERS}]++|[0-9]++|[{_MARKS}]++(?!'))(?!{_OTHER})|"
 # Byte-level vocabularies keep white space: one blank belongs to the word after it.
-_KEPT = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_DROPPED = re.compile(f"[^{_SPACE}]+")
+_KEPT = re.compile(f" ?(?:{_RUN}[^{_SPACE}]+)|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_DROPPED = re.compile(f"{_RUN}[^{_SPACE}]+")
+_WORD = re.compile(f" ?[{_LETTERS}]+")
 _BLANK = re.compile(f"[{_SPACE}]+")
 _encoders: dict[str, PieceEncoder] = {}
 
@@ -38,10 +46,27 @@ class PieceEncoder:
         # Many new pieces are encoded in one call, divided by a mark that no piece holds.
         self.mark = "\n" if keeps_space else " \x01 "
         self.mark_ids = self._ids(self.mark)
+        # New words need no further splitting: their characters are replaced as the tokenizer would, then only merged.
+        self.merger = Tokenizer(self.tokenizer.model)
+        normalizer, as_bytes = self.tokenizer.normalizer, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.divider = as_bytes.pre_tokenize_str("\n")[0][0]
+        self.merger.pre_tokenizer = pre_tokenizers.Split(self.divider, "isolated")
+        plain = [" ", *filter(_WORD.fullmatch, map(chr, range(256)))]
+        self.characters = {ord(c): as_bytes.pre_tokenize_str(normalizer.normalize_str(c) if normalizer else c)[0][0] for c in plain}
 
     def _ids(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _learn_words(self, words: list[str]) -> None:
+        groups = [words[at:at + 500] for at in range(0, len(words), 500)]
+        joined = self.merger.encode_batch_fast([self.divider.join([*group, ""]).translate(self.characters) for group in groups],
+                                               add_special_tokens=False)
+        for group, encoding in zip(groups, joined):
+            ids = np.array(encoding.ids, np.uint32)
+            ends = np.flatnonzero(ids == ids[-1])  # the divider closes every word
+            packed, starts = ids.tobytes(), [0, *(ends * 4 + 4).tolist()]
+            self.memo.update((word, packed[a:b]) for word, a, b in zip(group, starts, (ends * 4).tolist()))
+
     def _learn(self, pieces: list[str]) -> None:
         plain = [piece for piece in pieces if "\x01" not in piece and not _BLANK.fullmatch(piece)]
         mark = int.from_bytes(self.mark_ids, "little")
@@ -65,10 +90,13 @@ class PieceEncoder:
                 self.older, self.memo = self.memo, {}
             split = [None if any(token in text for token in self.special) else self.pattern.findall(text)
                      for text in texts[at:at + 256]]
-            new = {piece for pieces in split if pieces for piece in pieces if piece not in self.memo}
+            new = set().union(*filter(None, split)).difference(self.memo)
             known = new & self.older.keys()
             self.memo.update((piece, self.older[piece]) for piece in known)
-            self._learn(sorted(new - known))
+            new -= known
+            words = set(filter(_WORD.fullmatch, new))
+            self._learn_words(sorted(words))
+            self._learn(sorted(new - words))
             recall = self.memo.__getitem__
             out += [self._ids(text) if pieces is None else b"".join(map(recall, pieces))
                     for text, pieces in zip(texts[at:at + 256], split)]
