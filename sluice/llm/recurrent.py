@@ -175,19 +175,24 @@ def _gradients(model: dict[str, np.ndarray], inputs: np.ndarray, targets: np.nda
     states, kept = _run(model, model["embedding"] @ model["inner"] + model["bias"], inputs, state)
     chance, back = _output(model, states.reshape(-1, HIDDEN), targets.ravel(), grads)
     back, error = back.reshape(states.shape), np.zeros_like(state)
+    given, recalled = np.empty((2, *inputs.shape, 3 * HIDDEN), error.dtype)
     for step in range(len(inputs) - 1, -1, -1):
         before, update, reset, new, held = kept[step]
         error = error + back[step]
         to_new = error * (1 - update) * (1 - new * new)
         to_update = error * (before - new) * update * (1 - update)
         to_reset = to_new * held * reset * (1 - reset)
-        given = np.concatenate([to_update, to_reset, to_new], axis=1)
-        recalled = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
-        grads["state"] += before.T @ recalled
-        grads["bias"] += given.sum(axis=0)
-        grads["inner"] += model["embedding"][inputs[step]].T @ given
-        np.add.at(grads["embedding"], inputs[step], given @ model["inner"].T)
-        error = error * update + recalled @ model["state"].T
+        given[step] = np.concatenate([to_update, to_reset, to_new], axis=1)
+        recalled[step] = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
+        error = error * update + recalled[step] @ model["state"].T
+    earlier = np.concatenate([state[None], states[:-1]])
+    grads["state"] += earlier.reshape(-1, HIDDEN).T @ recalled.reshape(-1, 3 * HIDDEN)
+    order = np.argsort(inputs, axis=None, kind="stable")
+    symbols, starts = np.unique(inputs.ravel()[order], return_index=True)
+    by_symbol = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], starts)
+    grads["bias"] += by_symbol.sum(axis=0)
+    grads["inner"] += model["embedding"][symbols].T @ by_symbol
+    grads["embedding"][symbols] += by_symbol @ model["inner"].T
     for part in grads.values():
         part /= targets.size
     return grads, states[-1], -float(chance.mean())
