@@ -44,10 +44,12 @@ def batch_word_count(spark: SparkSession, data_dir: str, seconds: int = 10) -> D
     return _per_interval(spark, f"{base}/out", ["batch_start", "word"], "count")
 
 
-def file_stream_word_count(spark: SparkSession, folder: str, out_dir: str, seconds: int = 5) -> DataFrame:
-    """Tab-separated word counts per interval of file arrival over new text
-    files in ``folder``; each file is picked up once."""
-    _finish(jobs.run_per_batch(jobs.text_dir_stream(spark, folder),
+def file_stream_word_count(spark: SparkSession, folder: str, out_dir: str, seconds: int = 5,
+                           stamped: bool = False) -> DataFrame:
+    """Tab-separated word counts per interval of arrival over new text
+    files in ``folder``; each file is picked up once.  Lines arrive with their file, or at the time
+    that they start with if the files are ``stamped``."""
+    _finish(jobs.run_per_batch(jobs.text_dir_stream(spark, folder, stamped=stamped),
                                jobs.interval_word_counts(seconds, sep="\t"),
                                f"{out_dir}/out", f"{out_dir}/checkpoint"))
     return _per_interval(spark, f"{out_dir}/out", ["batch_start", "word"], "count")

@@ -32,15 +32,21 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     return reader.parquet(f"{path}*")
 
 
-def text_dir_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Lines of new text files in ``folder``: ``line, arrival_ts`` where the
-    arrival time is the file's modification time.  Each file is read once; the
-    list of files already seen is kept in the checkpoint."""
+def text_dir_stream(spark: SparkSession, folder: str, max_files: int | None = None, stamped: bool = False) -> DataFrame:
+    """Lines of new text files in ``folder``: ``line, arrival_ts``.  Each file is read once; the
+    list of files already seen is kept in the checkpoint.
+
+    The arrival time is the file's modification time.  In ``stamped`` files every line starts with
+    its own, in microseconds since 1970, and a tab, so one file can hold the lines of many intervals.
+    """
     reader = spark.readStream.format("text")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(folder).select(F.col("value").alias("line"),
-                                      F.col("_metadata.file_modification_time").alias("arrival_ts"))
+    lines = reader.load(folder)
+    if stamped:
+        return lines.select(F.expr("substr(value, locate('\t', value) + 1)").alias("line"),
+                            F.timestamp_micros(F.substring_index("value", "\t", 1).try_cast("bigint")).alias("arrival_ts"))
+    return lines.select(F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("arrival_ts"))
 
 
 def socket_stream(spark: SparkSession, host: str, port: int, with_timestamp: bool = False) -> DataFrame:

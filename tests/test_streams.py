@@ -188,6 +188,16 @@ def test_watched_folder_picks_each_file_once(spark, scratch_dir):
     assert got == {(0, "x"): 2, (0, "y"): 1, (5, "y z "): 1}
 
 
+def test_stamped_lines_of_one_file_fall_into_their_own_intervals(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/incoming")
+    base = 1740787200 * 1_000_000
+    with open(f"{scratch_dir}/incoming/a.txt", "w") as f:
+        f.write(f"{base}\tx\ty\n{base + 4_999_999}\t\tx\t\n{base + 5_000_000}\tx\n{base + 5_000_000}\t\n")
+    got = streams.file_stream_word_count(spark, f"{scratch_dir}/incoming", f"{scratch_dir}/job", stamped=True)
+    assert {(r.batch_start.second, r.word): r["count"] for r in got.collect()} == {
+        (0, "x"): 2, (0, "y"): 1, (0, ""): 1, (5, "x"): 1, (5, ""): 1}
+
+
 def test_course_stats_survive_restart(spark, scratch_dir):
     folder = os.path.join(data_root(), "sf0.001")
     feed = load_table(spark, folder, "score_feed")
