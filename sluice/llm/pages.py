@@ -1,10 +1,11 @@
 """Main text of web pages, from their markup and from what neighbouring pages share.
 
 Elements that declare themselves menus, headers, footers, adverts, forms or comments are
-left out. Where a page marks its article, the rest of the page is left out too. Where it
-does not, pages are paired with the nearest URL path of their host, the lines of both
-are aligned by a longest common subsequence, and shared lines are deleted as
-part of the site's template.
+left out. Every page is then paired with the nearest URL path of its host, and the lines of both
+are aligned by a longest common subsequence: shared lines are part of the site's template.
+Where a page marks its article, the rest of the page is left out too, and lines inside the article
+stay although a neighbour has them; but a marked part that is nothing but template, such as a
+promoted article on every page, is not the page's article.
 """
 
 from __future__ import annotations
@@ -106,14 +107,18 @@ class _Reader(HTMLParser):
             self.parts.append(data)
 
 
-def page_blocks(html: str) -> tuple[int, list[str]]:
-    """The highest zone in which a page has text, and that zone's blocks in page order."""
+def page_parts(html: str) -> list[list[str]]:
+    """Blocks of text in articles, in the rest of the main part, and elsewhere; each in page order."""
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    best = max((zone for zone, _ in reader.blocks), default=0)
-    return best, [text for zone, text in reader.blocks if zone == best]
+    return [[text for zone, text in reader.blocks if zone == wanted] for wanted in (2, 1, 0)]
+
+
+def page_blocks(html: str) -> tuple[int, list[str]]:
+    """The highest zone in which a page has text, and that zone's blocks in page order."""
+    return next(((2 - i, part) for i, part in enumerate(page_parts(html)) if part), (0, []))
 
 
 def shared_lines(one: list[str], other: list[str]) -> set[int]:
@@ -140,9 +145,9 @@ def shared_lines(one: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def own_lines(pages: list[tuple[str, str, list[str]]]) -> list[list[str]]:
-    """The lines of each page, given as (host, path, lines) in order of host and path, without those it shares with the
-    nearer of its neighbours on the same host. A page with nothing of its own, such as a copy, keeps its lines."""
+def template_lines(pages: list[tuple[str, str, list]]) -> list[set[int]]:
+    """Places of the lines that each page, given as (host, path, lines) in order of host and path, shares with the
+    nearer of its neighbours on the same host."""
 
     def common(a: str, b: str) -> int:
         return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -150,61 +155,86 @@ def own_lines(pages: list[tuple[str, str, list[str]]]) -> list[list[str]]:
     out = []
     for i, (host, path, lines) in enumerate(pages):
         near = [pages[j] for j in (i - 1, i + 1) if 0 <= j < len(pages) and pages[j][0] == host]
-        if near:
-            shared = shared_lines(lines, max(near, key=lambda page: common(path, page[1]))[2])
-            lines = [line for j, line in enumerate(lines) if j not in shared] or lines
-        out.append(lines)
+        out.append(shared_lines(lines, max(near, key=lambda page: common(path, page[1]))[2]) if near else set())
     return out
 
 
-def _blocks_of(html: Column) -> Column:
+def main_lines(sizes: list[list[int]], template: set[int]) -> tuple[int, list[int]]:
+    """Which part of a page is its main text, and the places of the lines to keep of it.
+
+    ``sizes`` has the lengths of the lines of each part, as in :func:`page_parts`; ``template`` counts the lines of all parts
+    in that order. A marked part is kept whole, unless it is all template and shorter than what the page has of its own in
+    later parts. A page with nothing of its own, such as a copy, keeps its lines.
+    """
+    starts = [sum(map(len, sizes[:i])) for i in range(len(sizes))]
+    own = [[at for at in range(len(part)) if start + at not in template] for start, part in zip(starts, sizes)]
+    for i, part in enumerate(sizes[:-1]):
+        later = sum(sizes[j][at] for j in range(i + 1, len(sizes)) for at in own[j])
+        if part and (own[i] or sum(part) >= later):
+            return i, list(range(len(part)))
+    return len(sizes) - 1, own[-1] or list(range(len(sizes[-1])))
+
+
+def _parts_of(html: Column) -> Column:
 
     def read(batch: pa.Array) -> pa.Array:
-        found = [page_blocks(page) for page in texts(batch)]
-        return pa.StructArray.from_arrays([pa.array([zone for zone, _ in found], pa.int32()),
-                                           pa.array([lines for _, lines in found], pa.list_(pa.string()))], ["zone", "lines"])
+        return pa.array([page_parts(page) for page in texts(batch)], pa.list_(pa.list_(pa.string())))
 
-    return F.arrow_udf(read, "struct<zone int, lines array<string>>").asNondeterministic()(html)
+    return F.arrow_udf(read, "array<array<string>>").asNondeterministic()(html)
 
 
-def _without_template(pages: DataFrame, url: str, group: int = 1000) -> DataFrame:
-    """Delete from ``lines`` what a page shares with its neighbour in the order of host and path.
+def _compare_neighbours(pages: DataFrame, group: int = 1000) -> DataFrame:
+    """``_row``, ``_part`` and ``_keep`` of the pages whose main text is not simply the first part that has any.
 
+    ``pages`` has a hash and the length of every line, so no text is moved. They are compared in the order of host and path.
     Runs of ``group`` pages are compared in one task, with one page more at each end, so a large host is no larger task.
     """
-    address = F.coalesce(F.col(url), F.lit(""))
-    ordered = store(pages.withColumn("_host", F.regexp_extract(address, r"^(?:[a-zA-Z]+://)?(?:www\.)?([^/?#]*)", 1))
-                    .withColumn("_path", F.regexp_extract(address, r"^(?:[a-zA-Z]+://)?[^/?#]*([^?#]*)", 1))
-                    .sort("_host", "_path").withColumn("_row", F.monotonically_increasing_id()), "pages")
-    ranked = add_running_total(ordered.withColumn("_one", F.lit(1)), "_one", "_rank", "_row").drop("_one")
+    address = F.coalesce(F.col("_url"), F.lit(""))
+    ordered = store(pages.select("_row", "_hashes", "_sizes",
+                                 F.regexp_extract(address, r"^(?:[a-zA-Z]+://)?(?:www\.)?([^/?#]*)", 1).alias("_host"),
+                                 F.regexp_extract(address, r"^(?:[a-zA-Z]+://)?[^/?#]*([^?#]*)", 1).alias("_path"))
+                    .sort("_host", "_path").withColumn("_at", F.monotonically_increasing_id()), "pages")
+    ranked = add_running_total(ordered.withColumn("_one", F.lit(1)), "_one", "_rank", "_at").drop("_one", "_at")
     home, place = F.floor(F.col("_rank") / group), F.col("_rank") % group
     visits = (F.when(place == 0, F.array(home, home - 1)).when(place == group - 1, F.array(home, home + 1))
               .otherwise(F.array(home)))
     runs = ranked.withColumn("_home", home).withColumn("_run", F.explode(visits))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("_rank")
-        kept = own_lines(list(zip(*(table[name].to_pylist() for name in ("_host", "_path", "lines")))))
-        table = table.set_column(table.schema.get_field_index("lines"), "lines", pa.array(kept, pa.list_(pa.string())))
-        return table.filter(pa.array([a == b for a, b in zip(table["_home"].to_pylist(), table["_run"].to_pylist())]))
+        rows = table.sort_by("_rank").to_pylist()
+        template = template_lines([(row["_host"], row["_path"], row["_hashes"]) for row in rows])
+        found = []
+        for row, shared in zip(rows, template):
+            if row["_home"] == row["_run"]:
+                part, keep = main_lines(row["_sizes"], shared)
+                if any(row["_sizes"][:part]) or len(keep) < len(row["_sizes"][part]):
+                    found.append((row["_row"], part, keep))
+        row, part, keep = zip(*found) if found else ((), (), ())
+        return pa.table({"_row": pa.array(row, pa.int64()), "_part": pa.array(part, pa.int32()),
+                         "_keep": pa.array(keep, pa.list_(pa.int32()))})
 
-    return runs.groupBy("_run").applyInArrow(compare, runs.schema).select(pages.columns)
+    return runs.groupBy("_run").applyInArrow(compare, "_row long, _part int, _keep array<int>")
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """Replace the column ``html`` by ``text``, the main text: blocks in page order, joined by an empty line.
 
     A null or empty page has an empty text; a null URL counts as a host of its own. Repeated rows are kept. An input column
-    called ``text`` is replaced. Pages in whose markup no article was found are compared with their neighbours.
+    called ``text`` is replaced. All pages with text are compared with their neighbours.
     """
     ship_library(pages.sparkSession)
     rest = [name for name in pages.columns if name not in (html, "text")]
-    read = store(pages.select(F.struct(*rest).alias("_own"), F.col(url).alias("_url"), _blocks_of(F.col(html)).alias("_blocks"))
-                 .select("_own", "_url", "_blocks.zone", "_blocks.lines"), "page-blocks")
-    unmarked = read.where("zone = 0 AND size(lines) > 0")
-    if not unmarked.isEmpty():
-        read = read.where("zone > 0 OR size(lines) = 0").unionByName(_without_template(unmarked, "_url"))
-    return read.select("_own.*", F.array_join("lines", "\n\n").alias("text"))
+    read = store(pages.select(F.struct(*rest).alias("_own"), F.col(url).alias("_url"), _parts_of(F.col(html)).alias("_parts"))
+                 .withColumns({"_row": F.monotonically_increasing_id(),
+                               "_hashes": F.transform(F.flatten("_parts"), lambda line: F.xxhash64(line)),
+                               "_sizes": F.transform("_parts", lambda part: F.transform(part, lambda line: F.length(line)))}),
+                 "page-blocks")
+    # Stored, so that few such pages are sent to the texts and not the texts to them.
+    other = store(_compare_neighbours(read.where("size(_hashes) > 0")), "page-templates")
+    marked = F.coalesce(F.try_element_at(F.filter("_parts", lambda part: F.size(part) > 0), F.lit(1)), F.array().cast("array<string>"))
+    kept = F.transform("_keep", lambda at: F.col("_parts")[F.col("_part")][at])
+    return read.join(other, "_row", "left").select(
+        "_own.*", F.array_join(F.when(F.col("_part").isNull(), marked).otherwise(kept), "\n\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
