@@ -1,8 +1,10 @@
 """Repeated passages against a plain search, on texts made up for the test."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sluice.llm import repeats
@@ -60,6 +62,19 @@ def corpus():
     return [(i, text, "x", 1) for i, text in enumerate(texts)] + [(None, texts[0], None, 2), (3, texts[3], "x", 1), (3, texts[4] + "!", "x", 1)]
 
 
+def test_memory_of_a_large_batch():
+    rng = np.random.default_rng(0)
+    texts = [rng.integers(97, 123, 3000).astype(np.uint8).tobytes().decode() for _ in range(1000)]
+    batch = pa.record_batch({"a": pa.array(range(1000)), "b": pa.array(range(1000)), "text": pa.array(texts)})
+    repeats._hash_tables.cache_clear()
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in repeats._segment_rows(400, 128)([batch])) > 1000
+        assert tracemalloc.get_traced_memory()[1] < 75 << 20
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("largest_group", [3, 3000])  # with 3, most anchors have too many segments for a block
 def test_ranges_like_a_plain_search(spark, largest_group):
     rows = corpus()
