@@ -75,6 +75,18 @@ def test_memory_of_a_large_batch():
         tracemalloc.stop()
 
 
+def test_blocks_stay_small_and_keep_anchors_together():
+    rng = np.random.default_rng(2)
+    anchors, sizes = rng.integers(0, 900, 9000), rng.integers(400, 673, 9000)
+    found = list(repeats.blocks(anchors, sizes))
+    assert sorted(np.concatenate(found).tolist()) == list(range(9000))
+    assert sum(len(set(anchors[own])) for own in found) == len(set(anchors))
+    assert max(sizes[own].sum() for own in found) <= repeats.BLOCK
+    common = np.append(anchors, np.full(2000, 7))  # one anchor fills more than a block and gets one to itself
+    found = list(repeats.blocks(common, np.append(sizes, np.full(2000, 600))))
+    assert [set(common[own]) for own in found if 7 in common[own]] == [{7}]
+
+
 @pytest.mark.parametrize("largest_group", [3, 3000])  # with 3, most anchors have too many segments for a block
 def test_ranges_like_a_plain_search(spark, largest_group):
     rows = corpus()
