@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ class Vocabulary:
     def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray, Counter[bytes]]:
         """Symbols of a text, counts of its known words, and its other words with their frequency."""
         split = words(text)
-        places = np.fromiter((self.known.get(word, -1) for word in split), np.int64, len(split))
+        places = np.fromiter(map(self.known.get, split, repeat(-1)), np.int64, len(split))
         symbols, rare = self.symbols[places], places < 0
         others = [split[i] for i in np.flatnonzero(rare)]
         symbols[rare] = [FREQUENT + ending_group(word) for word in others]
@@ -116,55 +117,81 @@ def start_model(vocabulary: Vocabulary, seed: int = 11) -> dict[str, np.ndarray]
     return model
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _by_gate(weights: np.ndarray) -> np.ndarray:
+    """Weights of the update gate, the reset gate and the new state, one after the other.
 
-
-def _run(model: dict[str, np.ndarray], table: np.ndarray, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-    """States after each step of a window (steps x texts), and what the way back needs."""
-    states, kept = np.empty((len(inputs), *state.shape), np.float32), []
-    for step, symbols in enumerate(inputs):
-        given, held = table[symbols], state @ model["state"]
-        gates = _sigmoid(given[:, :2 * HIDDEN] + held[:, :2 * HIDDEN])
-        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN:] + reset * held[:, 2 * HIDDEN:])
-        kept.append((state, update, reset, new, held[:, 2 * HIDDEN:]))
-        state = new + update * (state - new)
-        states[step] = state
-    return states, kept
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    Those of the gates are halved, as ``_run`` takes the logistic function from tanh(x / 2).
+    """
+    parts = np.stack(np.split(weights, 3, axis=-1))
+    parts[:2] *= 0.5
+    return parts
+
+
+def _run(model: dict[str, np.ndarray], inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """States before the first and after each step of a window (steps x texts); also each step's gates with the recalled
+    part of the new state, and the new states."""
+    given = model["embedding"].take(inputs.ravel(), axis=0) @ _by_gate(model["inner"])
+    given += _by_gate(model["bias"])[:, None]
+    given, weights = given.reshape(3, *inputs.shape, HIDDEN), _by_gate(model["state"])
+    states = np.empty((len(inputs) + 1, *state.shape), state.dtype)
+    gates, news = np.empty((len(inputs), 3, *state.shape), state.dtype), np.empty((len(inputs), *state.shape), state.dtype)
+    states[0] = state
+    for step, (own, new) in enumerate(zip(gates, news)):
+        np.matmul(states[step], weights, out=own)
+        both, after = own[:2], states[step + 1]
+        both += given[:2, step]
+        np.tanh(both, out=both)
+        both *= 0.5
+        both += 0.5
+        np.multiply(own[1], own[2], out=new)
+        new += given[2, step]
+        np.tanh(new, out=new)
+        np.subtract(states[step], new, out=after)
+        after *= own[0]
+        after += new
+    return states, gates, news
+
+
+def _softmax(x: np.ndarray, axis: int) -> np.ndarray:
+    """Softmax along ``axis``, in place."""
+    x -= x.max(axis=axis, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=axis, keepdims=True)
+    return x
 
 
 def _output(model: dict[str, np.ndarray], states: np.ndarray, symbols: np.ndarray,
             grads: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log-probability of each symbol after its state; with ``grads``, also the error passed to the states."""
-    single = symbols < FREQUENT
-    groups = np.where(single, symbols // CLASS_SIZE, symbols - FREQUENT + CLASSES)
+    groups = np.where(symbols < FREQUENT, symbols // CLASS_SIZE, symbols - FREQUENT + CLASSES)
     at = np.arange(len(symbols))
-    chance = _softmax(states @ model["group"] + model["group_bias"])
-    out, back = np.log(chance[at, groups] + 1e-30), None
+    chance = _softmax(model["group"].T @ states.T + model["group_bias"][:, None], axis=0)
+    out, back = np.log(chance[groups, at] + 1e-30), None
+    if grads is not None:
+        chance[groups, at] -= 1
+        grads["group"] += (chance @ states).T
+        grads["group_bias"] += chance.sum(axis=1)
+        back = chance.T @ model["group"].T
+    # Single words, ordered by class; only the products with a class's weights are taken class by class.
+    single = np.flatnonzero(symbols < FREQUENT)
+    single = single[np.argsort(groups[single].astype(np.int8), kind="stable")]
+    own, word, before = groups[single], symbols[single] % CLASS_SIZE, states[single]
+    ends = np.searchsorted(own, np.arange(CLASSES + 1)).tolist()
+    ranges = [(i, slice(first, last)) for i, (first, last) in enumerate(zip(ends, ends[1:])) if first < last]
+    chance, at = model["word_bias"][own], at[:len(single)]
+    for i, rows in ranges:
+        chance[rows] += before[rows] @ model["word"][i]
+    chance = _softmax(chance, axis=1)
+    out[single] += np.log(chance[at, word] + 1e-30)
     if grads is not None:
-        chance[at, groups] -= 1
-        grads["group"] += states.T @ chance
-        grads["group_bias"] += chance.sum(axis=0)
-        back = chance @ model["group"].T
-    order = np.argsort(groups, kind="stable")
-    ends = np.searchsorted(groups[order], np.arange(CLASSES + 1))
-    for own, (first, last) in enumerate(zip(ends, ends[1:])):
-        if first == last:
-            continue
-        chosen, word = order[first:last], symbols[order[first:last]] % CLASS_SIZE
-        chance = _softmax(states[chosen] @ model["word"][own] + model["word_bias"][own])
-        out[chosen] += np.log(chance[np.arange(len(word)), word] + 1e-30)
-        if grads is not None:
-            chance[np.arange(len(word)), word] -= 1
-            grads["word"][own] += states[chosen].T @ chance
-            grads["word_bias"][own] += chance.sum(axis=0)
-            back[chosen] += chance @ model["word"][own].T
+        chance[at, word] -= 1
+        places = symbols[single, None] // CLASS_SIZE * CLASS_SIZE + np.arange(CLASS_SIZE)
+        grads["word_bias"] += np.bincount(places.ravel(), chance.ravel(), FREQUENT).reshape(CLASSES, CLASS_SIZE)
+        error, turned = np.empty_like(before), model["word"].swapaxes(1, 2)
+        for i, rows in ranges:
+            np.matmul(before[rows].T, chance[rows], out=grads["word"][i])
+            np.matmul(chance[rows], turned[i], out=error[rows])
+        back[single] += error
     return out, back
 
 
@@ -172,29 +199,34 @@ def _gradients(model: dict[str, np.ndarray], inputs: np.ndarray, targets: np.nda
                state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, float]:
     """Gradients of a window's mean loss, cut off at its start; also the last state and the loss."""
     grads = {name: np.zeros_like(part) for name, part in model.items()}
-    states, kept = _run(model, model["embedding"] @ model["inner"] + model["bias"], inputs, state)
-    chance, back = _output(model, states.reshape(-1, HIDDEN), targets.ravel(), grads)
-    back, error = back.reshape(states.shape), np.zeros_like(state)
-    given, recalled = np.empty((2, *inputs.shape, 3 * HIDDEN), error.dtype)
-    for step in range(len(inputs) - 1, -1, -1):
-        before, update, reset, new, held = kept[step]
-        error = error + back[step]
-        to_new = error * (1 - update) * (1 - new * new)
-        to_update = error * (before - new) * update * (1 - update)
-        to_reset = to_new * held * reset * (1 - reset)
-        given[step] = np.concatenate([to_update, to_reset, to_new], axis=1)
-        recalled[step] = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
-        error = error * update + recalled[step] @ model["state"].T
-    earlier = np.concatenate([state[None], states[:-1]])
-    grads["state"] += earlier.reshape(-1, HIDDEN).T @ recalled.reshape(-1, 3 * HIDDEN)
-    order = np.argsort(inputs, axis=None, kind="stable")
-    symbols, starts = np.unique(inputs.ravel()[order], return_index=True)
-    by_symbol = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], starts)
-    grads["bias"] += by_symbol.sum(axis=0)
-    grads["inner"] += model["embedding"][symbols].T @ by_symbol
-    grads["embedding"][symbols] += by_symbol @ model["inner"].T
-    for part in grads.values():
-        part /= targets.size
+    states, gates, new = _run(model, inputs, state)
+    chance, back = _output(model, states[1:].reshape(-1, HIDDEN), targets.ravel(), grads)
+    back /= targets.size
+    errors, (update, reset, held) = back.reshape(new.shape), gates.swapaxes(0, 1)
+    # What share of a state's error reaches its gates and the recalled part of its new state, for all steps at once.
+    keep = 1 - update
+    to_new = keep * (1 - new * new)
+    recalled = np.empty((*inputs.shape, 3, HIDDEN), state.dtype)
+    np.multiply((states[:-1] - new) * update, keep, out=recalled[:, :, 0])
+    np.multiply(to_new, reset, out=recalled[:, :, 2])
+    np.multiply(recalled[:, :, 2], held * (1 - reset), out=recalled[:, :, 1])
+    weights, earlier = model["state"].T.copy(), np.zeros_like(state)
+    for error, own, kept in zip(errors[::-1], recalled[::-1], update[::-1]):
+        error += earlier
+        own *= error[:, None]
+        np.multiply(error, kept, out=earlier)
+        earlier += own.reshape(-1, 3 * HIDDEN) @ weights
+    given = recalled.reshape(-1, 3 * HIDDEN)
+    grads["state"] += states[:-1].reshape(-1, HIDDEN).T @ given
+    np.multiply(errors, to_new, out=recalled[:, :, 2])
+    symbols = inputs.ravel()
+    grads["bias"] += given.sum(axis=0)
+    grads["inner"] += model["embedding"].take(symbols, axis=0).T @ given
+    places = symbols[:, None] * EMBEDDING + np.arange(EMBEDDING)
+    by_symbol = np.bincount(places.ravel(), (given @ model["inner"].T).ravel(), model["embedding"].size)
+    grads["embedding"] += by_symbol.reshape(-1, EMBEDDING)
+    for name in ("group", "group_bias", "word", "word_bias"):
+        grads[name] /= targets.size
     return grads, states[-1], -float(chance.mean())
 
 
@@ -215,10 +247,19 @@ def learn(model: dict[str, np.ndarray], streams: Iterator[np.ndarray], rate: flo
             targets = data[at + 1:at + WINDOW + 1]
             grads, state, _ = _gradients(model, data[at:at + len(targets)], targets, state)
             n += 1
-            for name, grad in grads.items():
-                mean[name] += 0.1 * (grad - mean[name])
-                square[name] += 0.001 * (grad * grad - square[name])
-                model[name] -= rate * (mean[name] / (1 - 0.9 ** n)) / (np.sqrt(square[name] / (1 - 0.999 ** n)) + 1e-6)
+            for name, grad in grads.items():  # Adam, in place
+                mean[name] *= 0.9
+                mean[name] += 0.1 * grad
+                square[name] *= 0.999
+                grad *= grad
+                grad *= 0.001
+                square[name] += grad
+                np.multiply(square[name], 1 / (1 - 0.999 ** n), out=grad)
+                np.sqrt(grad, out=grad)
+                grad += 1e-6
+                np.divide(mean[name], grad, out=grad)
+                grad *= rate / (1 - 0.9 ** n)
+                model[name] -= grad
         return n
 
     pending = np.zeros(1, np.int64)  # texts follow each other, each closed by END, which is symbol 0
@@ -238,7 +279,6 @@ def learn(model: dict[str, np.ndarray], streams: Iterator[np.ndarray], rate: flo
 
 def log_likelihood(model: dict[str, np.ndarray], streams: list[np.ndarray], together: int = 512) -> np.ndarray:
     """Natural log-probability of each whole stream; streams of similar length run side by side."""
-    table = model["embedding"] @ model["inner"] + model["bias"]
     order = sorted(range(len(streams)), key=lambda i: -len(streams[i]))
     out = np.zeros(len(streams))
     for first in range(0, len(order), together):
@@ -251,10 +291,10 @@ def log_likelihood(model: dict[str, np.ndarray], streams: list[np.ndarray], toge
             active = int(np.searchsorted(-lengths, -at, side="left"))
             steps = at + np.arange(min(WINDOW, lengths[0] - at))[:, None]
             places = starts[:active] + np.minimum(steps, lengths[:active] - 1)
-            states, _ = _run(model, table, flat[places], state[:active])
+            states, _, _ = _run(model, flat[places], state[:active])
             state = states[-1]
             real = steps < lengths[:active]
-            chance, _ = _output(model, states[real], flat[places + 1][real])
+            chance, _ = _output(model, states[1:][real], flat[places + 1][real])
             sums[:active] += np.bincount(np.nonzero(real)[1], chance, active)
         out[own] = sums
     return out
