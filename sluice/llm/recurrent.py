@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.frames import byte_texts, map_batches, record_batch, ship_library, store
+from sluice.llm.frames import byte_texts, least_count, map_batches, record_batch, ship_library, store
 from sluice.llm.language import held_out
 from sluice.sources.tables import load_table
 
@@ -80,12 +80,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def build_vocabulary(counts: DataFrame, known_words: int = 200_000) -> tuple[Vocabulary, int]:
     """The vocabulary, with at most ``known_words`` words, and the least count of those."""
-    least, total = 1, 0
-    for row in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
-        total += row["words"]
-        if total > known_words:
-            least = row["n"] + 1
-            break
+    least = least_count(counts, "n", known_words)
     group = F.pmod(F.crc32(F.substring("word", -3, 3)), F.lit(GROUPS))
     sums = counts.groupBy(group.alias("group")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     size, distinct = np.zeros(GROUPS), np.zeros(GROUPS)

@@ -128,8 +128,27 @@ def test_search_like_brute_force(spark):
 
 def test_kneser_ney_is_a_distribution(spark):
     texts = spark.createDataFrame([("the cat sat on the mat, and the dog. " * 9,), ("A dog!",), (None,)], "text string")
-    chance = 10.0 ** quality.train(texts).astype(float)
-    assert np.allclose(chance.reshape(-1, quality.SIZE).sum(axis=1), 1, atol=1e-3)
+    counts = quality.count_ngrams(texts.withColumn("trusted", F.lit(True)))
+    contexts = spark.createDataFrame([(int.from_bytes(context.encode("utf-16-be")),) for context in ("   ", "the", "at ", "og!", "xyz", "\u0416he")], "context long")
+    codes = contexts.crossJoin(spark.range(1 << quality.BITS)).select((F.col("context") * (1 << quality.BITS)).bitwiseOR(F.col("id")).alias("code"))
+    sums = quality.chances(counts, codes).groupBy(F.shiftrightunsigned("code", quality.BITS)).agg(F.sum("chance").alias("sum")).collect()
+    assert len(sums) == 6 and np.allclose([row["sum"] for row in sums], 1, atol=1e-6)
+
+
+def test_quality_knows_letters_of_any_script(spark):
+    # A made-up Russian sentence, and letters without sense.
+    prose, noise = "\u0434\u043e\u0436\u0434\u044c \u0438\u0434\u0451\u0442 \u0432\u0435\u0441\u044c \u0434\u0435\u043d\u044c. ", "\u0449\u044a\u044d\u0444 \u044e\u0446\u0445\u0436 \u0444\u0449\u044d\u044a \u0446\u0436\u044e\u0445. "
+    docs = spark.createDataFrame([(i, (noise if i == 9 else prose) * 5, "ru", "s", 1) for i in range(10)], DOCS)
+    assert {row.doc_id for row in quality.judge(docs, docs.where("doc_id < 8")).collect() if row.keep} == set(range(9))
+
+
+def test_quality_with_joined_ngrams(spark):
+    texts = ["the rain on the hill", "the rain", "", None, "\U0001f600 on the other side"]
+    rows = spark.createDataFrame([(i, text, i < 2) for i, text in enumerate(texts)], "key int, text string, trusted boolean")
+    counts = quality.count_ngrams(rows.where("text is not null"))
+    sent, joined = ({row.key: row.perplexity for row in quality.perplexity(rows, counts, known).collect()} for known in (1000, 5))
+    assert sent[2] is None and sent[3] is None and sent[1] < sent[4]
+    assert all(joined[i] == pytest.approx(sent[i]) for i in (0, 1, 4))
 
 
 def test_quality_tells_noise_from_prose(spark, sf001):
