@@ -3,7 +3,7 @@
 Each micro-batch: drop repeated record reads, parse and quarantine bad
 records, drop clicks of banned users, add the day totals, ban users whose
 daily total on an ad reaches the threshold, and report admitted clicks per
-batch.  State lives in a :class:`ClickStateStore`; the stream's offsets live in
+batch.  State lives in a :class:`ClickStateStore` or in :class:`ClickStateTables`; the stream's offsets live in
 its checkpoint, and each batch commits to the store once, so a restart neither
 loses nor double-counts clicks.
 
@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.operators import fraud
 from sluice.session import materialize
 from sluice.streaming.click_store import ClickStateStore
+from sluice.streaming.click_tables import ClickStateTables
 
 JOB = "click_fraud_blacklist"
 
 
-def process_click_batch(records: DataFrame, batch_id: int, store: ClickStateStore,
+def process_click_batch(records: DataFrame, batch_id: int, store: ClickStateStore | ClickStateTables,
                         quarantine_dir: str, threshold: int = 100, batch_seconds: int = 5,
                         job: str = JOB, in_order: bool = False) -> bool:
     """Apply one micro-batch of topic records; False when it was already applied.
@@ -65,7 +66,7 @@ def process_click_batch(records: DataFrame, batch_id: int, store: ClickStateStor
             frame.unpersist()
 
 
-def start_blacklist_stream(records: DataFrame, store: ClickStateStore, checkpoint: str,
+def start_blacklist_stream(records: DataFrame, store: ClickStateStore | ClickStateTables, checkpoint: str,
                            quarantine_dir: str, threshold: int = 100, batch_seconds: int = 5,
                            available_now: bool = False, in_order: bool = False):
     """Start the stream over topic records (``kafka_topic, kafka_partition,
@@ -111,7 +112,7 @@ def blacklist_replay(records: DataFrame, blacklist: DataFrame, stored_totals: Da
     }
 
 
-def store_results(spark: SparkSession, store: ClickStateStore) -> dict[str, DataFrame]:
+def store_results(spark: SparkSession, store: ClickStateStore | ClickStateTables) -> dict[str, DataFrame]:
     """The stream's outputs as read back from its store."""
     return {
         "blacklist": store.read_blacklist().select("user_id", "banned_at"),

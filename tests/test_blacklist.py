@@ -11,6 +11,7 @@ from sluice.operators import fraud
 from sluice.sources.tables import load_table
 from sluice.streaming.blacklist import blacklist_replay, start_blacklist_stream
 from sluice.streaming.click_store import ClickStateStore
+from sluice.streaming.click_tables import ClickStateTables
 from sluice.streaming.jobs import table_stream
 from tests.conftest import data_root
 
@@ -121,10 +122,10 @@ def click(offset, second, user="u1", partition=0, event_ms=None):
 class StreamTrial:
     """The blacklist stream over files that a test adds one by one, each read by its own trigger."""
 
-    def __init__(self, spark, folder, threshold=3, in_order=False):
+    def __init__(self, spark, folder, threshold=3, in_order=False, store=None):
         self.spark, self.folder, self.threshold, self.in_order = spark, folder, threshold, in_order
-        self.store = ClickStateStore(spark, f"jdbc:derby:{folder}/db;create=true",
-                                     {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+        self.store = store or ClickStateStore(spark, f"jdbc:derby:{folder}/db;create=true",
+                                              {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
         self.store.create_tables()
 
     def run(self, *records, checkpoint="ck"):
@@ -188,6 +189,34 @@ def test_long_ids_exact_ids_and_impossible_times(spark, scratch_dir):
     assert reasons == ["event time is out of range"] * 2
 
 
+@pytest.mark.parametrize("in_order", [False, True])
+def test_state_in_tables_counts_every_click_once(spark, scratch_dir, in_order):
+    """A batch repeated after a crash changes nothing, an interval shared by two triggers adds up, a ban holds."""
+    trial = StreamTrial(spark, scratch_dir, threshold=2, in_order=in_order, store=ClickStateTables(spark, f"{scratch_dir}/state"))
+    trial.store.load_totals(spark.createDataFrame([("2025-03-01", "u0", "ad1", 7)], "dt string, user_id string, ad_id string, count bigint"))
+    trial.store.load_blacklist(spark.createDataFrame([("u5 ",)], "user_id string"))
+    trial.run(click(0, 0), click(1, 1), click(2, 1, "u5"))
+    os.remove(f"{scratch_dir}/ck/commits/0")
+    os.remove(f"{scratch_dir}/ck/commits/.0.crc")
+    trial.run(click(1, 1), click(3, 2), click(4, 5), click(5, 5, "u0"))
+    assert trial.totals() == {"u0": 8, "u1": 3, "u5": 1}
+    assert sorted(r.admitted for r in trial.store.read_report().collect()) == [1, 4]
+    bans = {r.user_id: r.banned_at for r in trial.store.read_blacklist().collect()}
+    assert bans == {"u5 ": None, "u1": datetime(2025, 3, 1), "u0": datetime(2025, 3, 1, 0, 0, 5)}
+
+
+def test_parts_without_a_commit_do_not_count(spark, scratch_dir):
+    store = ClickStateTables(spark, scratch_dir)
+    store.create_tables()
+    row = spark.createDataFrame([("2025-03-01", "u1", "ad1", 5)], "dt string, user_id string, ad_id string, count bigint")
+    row.write.parquet(f"{scratch_dir}/totals/part=broken-off")
+    assert store.commit_batch("job", 0, totals_delta=row)
+    assert not store.commit_batch("job", 0, totals_delta=row)
+    assert store.commit_batch("job", 1, totals_delta=row)
+    store.create_tables()
+    assert [r["count"] for r in store.read_totals().collect()] == [10]
+
+
 def test_store_statements_for_mysql(spark):
     store = ClickStateStore(spark, "jdbc:mysql://db/ads")
     tables = store.table_definitions()
